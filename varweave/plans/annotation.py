@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from varweave.operators import annotate as A
 from varweave.sources import resources as R
 from varweave.sources.tables import read_table
+from varweave.session import output_path
 from varweave.sources.variants import normalized_variants, with_variant_keys
 
 
@@ -24,12 +25,29 @@ def variant_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest and resources
 
 
+def write_read(df: DataFrame, path: str, partition_by: str) -> DataFrame:
+    """Write `df` partitioned by one column and read it back with its own schema and column order."""
+    df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def ingest_variant_tsv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Normalised key and gene of every variant row; written partitioned by sample when asked."""
-    df = normalized_variants(read_table(spark, tables_dir, "variant_rows"))
-    if out_dir:
-        df.write.mode("overwrite").partitionBy("sample_id").parquet(out_dir)
-    return df
+    """Normalised key and gene of every variant row, written partitioned by sample.
+
+    The stored table keeps every input column unchanged beside the derived
+    chrom, pos, ref, alt and gene; the returned rows are read back from it.
+    """
+    rows = with_variant_keys(read_table(spark, tables_dir, "variant_rows"))
+    stored = rows.select(
+        *[c for c in rows.columns if not c.startswith("_")],
+        F.col("_chrom").alias("norm_chrom"), F.col("_pos").alias("norm_pos"), F.col("_ref").alias("norm_ref"),
+        F.col("_alt").alias("norm_alt"), F.col("_gene").alias("norm_gene"),
+    )
+    back = write_read(stored, output_path(spark, out_dir, "variants"), "sample_id")
+    return back.select(
+        "call_id", "sample_id", F.col("norm_chrom").alias("chrom"), F.col("norm_pos").alias("pos"),
+        F.col("norm_ref").alias("ref"), F.col("norm_alt").alias("alt"), F.col("norm_gene").alias("gene"),
+    )
 
 
 def load_gene_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,19 +56,15 @@ def load_gene_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_missense_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One missense score per key, first row in file order; written partitioned by chromosome when asked."""
+    """One missense score per key, first row in file order; written partitioned by chromosome."""
     df = R.missense_scores(read_table(spark, tables_dir, "missense_scores"))
-    if out_dir:
-        df.repartition("chrom").write.mode("overwrite").partitionBy("chrom").parquet(out_dir)
-    return df
+    return write_read(df.repartitionByRange("chrom", "pos"), output_path(spark, out_dir, "missense"), "chrom")
 
 
 def load_am_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One pathogenicity score and class per key, first row wins; partitioned by chromosome when written."""
+    """One pathogenicity score and class per key, first row wins; written partitioned by chromosome."""
     df = R.am_scores(read_table(spark, tables_dir, "am_scores"))
-    if out_dir:
-        df.repartition("chrom").write.mode("overwrite").partitionBy("chrom").parquet(out_dir)
-    return df
+    return write_read(df.repartitionByRange("chrom", "pos"), output_path(spark, out_dir, "am"), "chrom")
 
 
 def load_clinical_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,14 +75,13 @@ def load_clinical_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_population_sites(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-allele values of the 30 population fields, in long form.
 
-    When written, the per-allele table keeps the source file and line number
+    The per-allele table is written partitioned by chromosome and keeps the source file and line number
     (for first-match lookups) and is partitioned by chromosome.
     """
     sites = read_table(spark, tables_dir, "population_sites")
-    if out_dir:
-        wide = R.population_values(R.population_alleles(sites))
-        wide.repartition("chrom").write.mode("overwrite").partitionBy("chrom").parquet(out_dir)
-    return R.population_long(sites)
+    wide = R.population_values(R.population_alleles(sites))
+    stored = write_read(wide.repartitionByRange("chrom", "pos", "alt_index"), output_path(spark, out_dir, "population"), "chrom")
+    return R.stack_population_fields(stored)
 
 
 def load_splice_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

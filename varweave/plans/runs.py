@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varweave.operators import runs as U
+from varweave.session import output_path
 from varweave.sinks.tables import upsert_by_key
 from varweave.sources.tables import read_table
 
@@ -19,11 +20,9 @@ def select_manifest_samples(spark: SparkSession, tables_dir: str, sample_id: str
 
 
 def merge_manifest_resubmissions(spark: SparkSession, tables_dir: str, stored_dir: str | None = None) -> DataFrame:
-    """Latest submission per sample; merged into the stored sheet by sample_id when one is given."""
+    """Latest submission per sample, merged into the stored sheet by sample_id; returns the stored sheet."""
     latest = U.latest_submissions(manifest(spark, tables_dir))
-    if stored_dir:
-        return upsert_by_key(spark, latest, stored_dir, ["sample_id"], prefer="submitted_at")
-    return latest
+    return upsert_by_key(spark, latest, output_path(spark, stored_dir, "manifest"), ["sample_id"], prefer="submitted_at")
 
 
 def log_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,3 +61,8 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared folder for one intermediate table."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """`out_dir` when given, else a new folder for `name` under the shared folder."""
+    return out_dir or scratch_path(spark, name)

@@ -1 +1,2 @@
-"""Structured Streaming jobs: runner status from step events, annotation of arriving samples."""
+"""Structured Streaming jobs: run status from the batch runner's log, and
+annotation of newly arriving sample rows."""
