@@ -27,61 +27,28 @@ def info_entries(info: Column | str) -> Column:
 
 
 def last_entries(entries: Column) -> Column:
-    """Keep, for every key, only its last entry; order of survivors is kept."""
-    keys = F.transform(entries, lambda e: e["key"])
-    return F.filter(
-        entries,
-        lambda e, i: (i + 1) == F.size(keys) - F.array_position(F.reverse(keys), e["key"]) + 1,
-    )
-
-
-def with_info_map(df, info: Column | str, out: str = "_info"):
-    """Add column `out`, the INFO map, computed in stages.
+    """Keep, for every key, only its last entry; survivors keep their order.
 
-    Entries and their keys are materialised as columns first, so the
-    per-entry "is this the last occurrence" test reads them instead of
-    re-splitting the INFO text for every entry.
+    A single fold over the reversed entries that remembers the keys already
+    seen, so each row's entries are split and scanned once.
     """
-    staged = df.withColumn("_ie", info_entries(info))
-    staged = staged.withColumn("_ikr", F.reverse(F.transform("_ie", lambda e: e["key"])))
-    last = F.filter(
-        "_ie", lambda e, i: (i + 1) == F.size("_ikr") - F.array_position(F.col("_ikr"), e["key"]) + 1
+    start = F.struct(
+        F.array().cast("array<string>").alias("k"),
+        F.array().cast("array<struct<key:string,value:string>>").alias("e"),
     )
-    return staged.withColumn(out, F.map_from_entries(last)).drop("_ie", "_ikr")
 
+    def step(acc: Column, x: Column) -> Column:
+        return F.when(F.array_contains(acc["k"], x["key"]), acc).otherwise(
+            F.struct(F.concat(acc["k"], F.array(x["key"])).alias("k"), F.concat(acc["e"], F.array(x)).alias("e"))
+        )
+
+    return F.aggregate(F.reverse(entries), start, step, lambda acc: F.reverse(acc["e"]))
 
 def info_map(info: Column | str) -> Column:
     """map<string,string> of INFO; a flag maps to null; last repeat wins."""
     return F.map_from_entries(last_entries(info_entries(info)))
 
 
-def info_text(m: Column, key: str) -> Column:
-    """Value of `key` as text: stripped; a flag gives 'True'; absent or empty gives '.'."""
-    has = F.map_contains_key(m, F.lit(key))
-    v = F.try_element_at(m, F.lit(key))
-    return F.when(has & v.isNull(), F.lit("True")).otherwise(F.coalesce(strip_or_null(v), F.lit(".")))
-
-
-def allele_value(m: Column, key: str, alt_index: Column, n_alts: Column) -> Column:
-    """Per-allele value of an INFO key.
-
-    A comma list with one item per ALT gives the stripped item of this allele;
-    any other value is kept whole (stripped).  A flag gives 'TRUE'; an absent
-    or empty value gives '.'.
-    """
-    has = F.map_contains_key(m, F.lit(key))
-    v = F.try_element_at(m, F.lit(key))
-    text = strip(v)
-    items = F.split(text, ",", -1)
-    picked = (
-        F.when(~has, F.lit(None).cast("string"))
-        .when(v.isNull(), F.lit("TRUE"))
-        .when(F.instr(text, ",") > 0, F.when(F.size(items) == n_alts, strip(F.get(items, alt_index))).otherwise(text))
-        .otherwise(text)
-    )
-    return F.coalesce(F.when(picked != "", picked), F.lit("."))
-
-
 def geneinfo_symbols(geneinfo: Column | str, upper: bool = True) -> Column:
     """Symbols of a GENEINFO value `SYM:id|SYM:id`: text before ':' of each non-empty token.
 
@@ -93,3 +60,43 @@ def geneinfo_symbols(geneinfo: Column | str, upper: bool = True) -> Column:
     if upper:
         sym = F.transform(sym, lambda s: F.upper(s))
     return F.array_distinct(sym)
+
+
+def field_entries(info: Column | str, keys: list[str]) -> Column:
+    """INFO entries of the listed keys only, the last occurrence of each winning."""
+    wanted = F.array(*[F.lit(k) for k in keys])
+    picked = F.filter(info_entries(info), lambda e: F.array_contains(wanted, e["key"]))
+    return last_entries(picked)
+
+
+def field_map(info: Column | str, keys: list[str], value=None) -> Column:
+    """map<key, value> of the listed INFO keys; `value` (a one-argument Column function) is applied to
+    each raw value once, inside one lambda, so the expression stays small however many keys are read."""
+    entries = field_entries(info, keys)
+    if value is not None:
+        entries = F.transform(entries, lambda e: F.struct(e["key"].alias("key"), value(e["value"]).alias("value")))
+    return F.map_from_entries(entries)
+
+
+def flag_or_text(v: Column) -> Column:
+    """Reported text of a raw INFO value: a flag gives 'True'; stripped; empty gives '.'."""
+    return F.when(v.isNull(), F.lit("True")).otherwise(F.coalesce(strip_or_null(v), F.lit(".")))
+
+
+def per_allele_text(alt_index: Column, n_alts: Column):
+    """Value function for `field_map`: the value of one allele.
+
+    A comma list with one item per ALT gives the stripped item of this
+    allele; any other value is kept whole (stripped).  A flag gives 'TRUE';
+    an empty value gives '.'.
+    """
+
+    def pick(v: Column) -> Column:
+        text = strip(v)
+        items = F.split(text, ",", -1)
+        chosen = F.when(
+            F.instr(text, ",") > 0, F.when(F.size(items) == n_alts, strip(F.get(items, alt_index))).otherwise(text)
+        ).otherwise(text)
+        return F.when(v.isNull(), F.lit("TRUE")).when(chosen == "", F.lit(".")).otherwise(chosen)
+
+    return pick

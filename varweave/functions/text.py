@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space, as Python's str.strip() understands it: the Java
-# Unicode class plus the four information separators U+001C..U+001F.
-_WS = r"[\s\x1c-\x1f]"
-_STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
+# White space as Python's str.strip() understands it: ASCII white space, the
+# information separators U+001C..U+001F, and the Unicode space characters.
+# Listed explicitly, which matches far faster than Java's Unicode mode.
+_WS = r"[\s\x1c-\x1f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_STRIP_PATTERN = rf"^{_WS}+|{_WS}+$"
 
 # Placeholder text that reads as "no value" in panel label columns.
 BLANK_LABELS = ["", ".", "nan", "NaN", "<NA>"]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varweave.functions.info import allele_value, geneinfo_symbols, info_text, with_info_map
+from varweave.functions.info import field_map, flag_or_text, geneinfo_symbols, per_allele_text
 from varweave.functions.keys import normalize_chrom
 from varweave.functions.scores import delta_score, first_parenthesised, panel_label, splice_info_deltas
 from varweave.functions.text import strip, strip_or_null, upper_strip
@@ -131,10 +131,13 @@ def clinical_alleles(sites: DataFrame) -> DataFrame:
 
 def clinical_fields(alleles: DataFrame) -> DataFrame:
     """Parse INFO of clinical record alleles into the reported fields and gene symbols."""
-    alleles = with_info_map(alleles, "info", "_m")
+    staged = alleles.withColumn("_m", field_map("info", CLINICAL_FIELDS))
     m = F.col("_m")
-    cols = [info_text(m, k).alias(k.lower()) for k in CLINICAL_FIELDS]
-    return alleles.select(
+    cols = [
+        F.when(F.map_contains_key(m, F.lit(k)), flag_or_text(F.try_element_at(m, F.lit(k)))).otherwise(F.lit(".")).alias(k.lower())
+        for k in CLINICAL_FIELDS
+    ]
+    return staged.select(
         "site_id",
         "alt_index",
         "chrom",
@@ -182,11 +185,11 @@ def population_alleles(sites: DataFrame) -> DataFrame:
 
 
 def population_values(alleles: DataFrame) -> DataFrame:
-    """Add one column per population field (named as the field), per allele."""
+    """Add one column per population field (named as the field), per allele; '.' when absent."""
     cols = alleles.columns
-    staged = with_info_map(alleles, "info", "_m")
-    m = F.col("_m")
-    vals = [allele_value(m, f, F.col("alt_index"), F.col("n_alts")).alias(f) for f in POPULATION_FIELDS]
+    values = field_map("info", POPULATION_FIELDS, per_allele_text(F.col("alt_index"), F.col("n_alts")))
+    staged = alleles.withColumn("_pm", values)
+    vals = [F.coalesce(F.try_element_at(F.col("_pm"), F.lit(f)), F.lit(".")).alias(f) for f in POPULATION_FIELDS]
     return staged.select(*cols, *vals)
 
 

@@ -6,11 +6,29 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tables that grow with the cohort.  A small one stored as a single row group
+# scans as one partition, which would put all of its row parsing on one core.
+GROWING_TABLES = {
+    "variant_rows", "vcf_lines", "missense_scores", "am_scores", "clinical_sites", "population_sites", "splice_scores", "step_log",
+}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin `df` over the cluster's cores when its scan has fewer partitions than cores.
+
+    A large table already scans as many partitions and is returned as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table `name` of a folder of Parquet tables."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if name in GROWING_TABLES else df
