@@ -53,20 +53,21 @@ def annotate(
     """Rows (with reserved key columns) plus `locus` and every source's columns."""
     rows = A.with_splice_key(rows)
     given = {"panels": panels, "revel": missense, "alphamissense": am, "clinvar": clinical, "gnomad": population, "splice": splice}
+    # every source works from the distinct combinations, computed once and shared
     combos = rows.select(*COMBO).distinct()
     table = combos
     if "panels" not in skip and panels is not None:
-        table = table.join(A.panel_labels_by_cell(rows, panels), "_cell", "left")
+        table = table.join(A.panel_labels_by_cell(combos, panels), "_cell", "left")
     if "revel" not in skip and missense is not None:
-        table = table.join(A._as_work_key(A.revel_hits(rows, missense)), A.WORK_KEY, "left")
+        table = table.join(A._as_work_key(A.revel_hits(combos, missense)), A.WORK_KEY, "left")
     if "alphamissense" not in skip and am is not None:
-        table = table.join(A._as_work_key(A.am_hits(rows, am)), A.WORK_KEY, "left")
+        table = table.join(A._as_work_key(A.am_hits(combos, am)), A.WORK_KEY, "left")
     if "clinvar" not in skip and clinical is not None:
-        table = table.join(A.clinvar_by_cell(rows, clinical), ["_cell"] + A.WORK_KEY, "left")
+        table = table.join(A.clinvar_by_cell(combos, clinical), ["_cell"] + A.WORK_KEY, "left")
     if "gnomad" not in skip and population is not None:
-        table = table.join(A._as_work_key(A.gnomad_hits(rows, population)), A.WORK_KEY, "left")
+        table = table.join(A._as_work_key(A.gnomad_hits(combos, population)), A.WORK_KEY, "left")
     if "splice" not in skip and splice is not None:
-        table = A.grade_splice(table.join(A.splice_hits(rows, splice), A.SPLICE_KEY, "left"))
+        table = A.grade_splice(table.join(A.splice_hits(combos, splice), A.SPLICE_KEY, "left"))
 
     out = _null_safe_join(rows.select("*", locus(F.col("_chrom"), F.col("_pos")).alias("locus")), table, COMBO)
     cols = [F.col(c) for c in rows.columns] + [F.col("locus")]

@@ -43,7 +43,7 @@ def ingest_variant_tsv(spark: SparkSession, tables_dir: str, out_dir: str | None
         F.col("_chrom").alias("norm_chrom"), F.col("_pos").alias("norm_pos"), F.col("_ref").alias("norm_ref"),
         F.col("_alt").alias("norm_alt"), F.col("_gene").alias("norm_gene"),
     )
-    back = write_read(stored, output_path(spark, out_dir, "variants"), "sample_id")
+    back = write_read(stored.repartitionByRange("sample_id", "line_no"), output_path(spark, out_dir, "variants"), "sample_id")
     return back.select(
         "call_id", "sample_id", F.col("norm_chrom").alias("chrom"), F.col("norm_pos").alias("pos"),
         F.col("norm_ref").alias("ref"), F.col("norm_alt").alias("alt"), F.col("norm_gene").alias("gene"),

@@ -48,7 +48,7 @@ def validate_variant_rows(spark: SparkSession, tables_dir: str, out_dir: str | N
     bad = rows.filter(incomplete).select("call_id", "sample_id", key_failure_reason().alias("reason"))
     out = output_path(spark, out_dir, "validated")
     good = rows.filter(~incomplete).drop(*[c for c in rows.columns if c.startswith("_")])
-    good.write.mode("overwrite").partitionBy("sample_id").parquet(f"{out}/valid")
+    good.repartitionByRange("sample_id", "line_no").write.mode("overwrite").partitionBy("sample_id").parquet(f"{out}/valid")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.schema(bad.schema).parquet(f"{out}/quarantine")
 

@@ -6,11 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Tables that grow with the cohort.  A small one stored as a single row group
-# scans as one partition, which would put all of its row parsing on one core.
-GROWING_TABLES = {
-    "variant_rows", "vcf_lines", "missense_scores", "am_scores", "clinical_sites", "population_sites", "splice_scores", "step_log",
-}
+# Row tables whose every row is parsed.  A small one stored as a single row
+# group scans as one partition, which would put all of that parsing on one
+# core.  Resources are not spread: they are cut down by a semi-join first.
+SPREAD_TABLES = {"variant_rows", "vcf_lines"}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -31,4 +30,4 @@ def spread(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table `name` of a folder of Parquet tables."""
     df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if name in GROWING_TABLES else df
+    return spread(df) if name in SPREAD_TABLES else df
