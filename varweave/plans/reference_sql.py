@@ -391,6 +391,180 @@ ATTACH_SEQUENCE_WINDOW_SQL = f"""WITH {VARIANT_KEYS_CTE}, {GENE_TOKENS_CTE}, {GE
 SELECT s.chrom, s.pos, s.ref, s.alt, {_genome_range('s.chrom', 's.pos - 5050', 's.pos + 5050')} AS seq FROM sites s"""
 
 
+_CLINICAL_FIELDS = ["ALLELEID", "CLNSIG", "CLNREVSTAT", "CLNDN", "CLNDISDB", "CLNHGVS", "CLNVC", "MC", "ORIGIN", "GENEINFO", "RS"]
+
+# Clinical record alleles with their reported fields and upper-case gene symbols.
+CLINICAL_FULL_CTE = f"""
+clin_full AS (
+  SELECT site_id, CAST(i - 1 AS INTEGER) AS alt_index, {_chrom('chrom')} AS chrom, pos, upper({_strip('ref')}) AS ref,
+    upper({_strip('a')}) AS alt, coalesce(nullif({_strip('vid')}, ''), '.') AS vid,
+    {", ".join(f"{_info_text('info', k)} AS {k.lower()}" for k in _CLINICAL_FIELDS)},
+    coalesce(nullif({_strip('info')}, ''), '.') AS info_text,
+    list_distinct_ordered AS genes
+  FROM (
+    SELECT *, unnest(string_split(alt, ',')) AS a, generate_subscripts(string_split(alt, ','), 1) AS i,
+      list_reduce(
+        list_prepend([]::VARCHAR[], list_transform(
+          list_filter(string_split(coalesce({_info_value('info', 'GENEINFO')}, ''), '|'), lambda t: t <> '' AND t <> chr(1)),
+          lambda t: [upper({_strip("split_part(t, ':', 1)")})])),
+        lambda acc, x: CASE WHEN list_contains(acc, x[1]) THEN acc ELSE list_concat(acc, x) END
+      ) AS list_distinct_ordered
+    FROM clinical_sites
+  )
+)"""
+
+LOAD_CLINICAL_SITES_SQL = f"""WITH {CLINICAL_FULL_CTE}
+SELECT site_id, alt_index, chrom, pos, ref, alt, vid, {", ".join(k.lower() for k in _CLINICAL_FIELDS)}, info_text AS info, genes
+FROM clin_full"""
+
+_CLINVAR_COLUMNS = ["clinvar_id"] + ["clinvar_" + k.lower() for k in _CLINICAL_FIELDS] + ["clinvar_info"]
+_CLINVAR_SOURCES = ["vid"] + [k.lower() for k in _CLINICAL_FIELDS] + ["info_text"]
+
+ROW_CLINVAR_CTE = f"""
+row_genes AS (
+  SELECT t.* FROM tokens t JOIN keys k USING (call_id)
+  WHERE k.cell IS NOT NULL AND {_strip('k.cell')} NOT IN ('', '.')
+),
+matched AS (
+  SELECT g.call_id, g.token, g.token_index, c.site_id, c.alt_index,
+    {", ".join(f"c.{src} AS {dst}" for src, dst in zip(_CLINVAR_SOURCES, _CLINVAR_COLUMNS))}
+  FROM row_genes g JOIN clin_full c
+    ON c.chrom = g.chrom AND c.pos = g.pos AND c.ref = g.ref AND c.alt = g.alt AND list_contains(c.genes, g.token)
+),
+long_values AS (
+  UNPIVOT matched ON {", ".join(_CLINVAR_COLUMNS)} INTO NAME field VALUE value
+),
+first_values AS (
+  SELECT call_id, token, field, value, min(token_index) AS ti, min(struct_pack(s := site_id, a := alt_index)) AS o
+  FROM long_values WHERE value <> '.' GROUP BY ALL
+),
+level1 AS (
+  SELECT call_id, token, field, min(ti) AS ti, string_agg(value, ' | ' ORDER BY o) AS v FROM first_values GROUP BY ALL
+),
+level2 AS (
+  SELECT call_id, field, string_agg(v, ' | ' ORDER BY ti) AS v FROM (
+    SELECT call_id, field, v, min(ti) AS ti FROM level1 GROUP BY ALL
+  ) GROUP BY ALL
+),
+row_clinvar AS (
+  SELECT k.call_id, k.sample_id, {", ".join(f"coalesce(max(CASE WHEN l.field = '{c}' THEN l.v END), '.') AS {c}" for c in _CLINVAR_COLUMNS)}
+  FROM keys k LEFT JOIN level2 l USING (call_id) GROUP BY k.call_id, k.sample_id
+)"""
+
+ANNOTATE_CLINVAR_SQL = f"""WITH {VARIANT_KEYS_CTE}, {GENE_TOKENS_CTE}, {CLINICAL_FULL_CTE}, {ROW_CLINVAR_CTE}
+SELECT call_id, {", ".join(_CLINVAR_COLUMNS)} FROM row_clinvar"""
+
+_POPULATIONS = ["AFR", "AMR", "ASJ", "EAS", "FIN", "NFE", "OTH", "SAS"]
+_POPULATION_FIELDS = ["AC", "AN", "AF", "nhomalt"] + [f"{s}_{p}" for p in _POPULATIONS for s in ("AC", "AN", "AF")] + ["popmax", "faf95_popmax"]
+
+
+def _allele_value(key: str) -> str:
+    v = _info_value("info", key)
+    text = _strip(v)
+    pick = (f"(CASE WHEN strpos({text}, ',') > 0 THEN (CASE WHEN len(string_split({text}, ',')) = n_alts "
+            f"THEN {_strip(f'string_split({text}, \',\')[alt_index + 1]')} ELSE {text} END) ELSE {text} END)")
+    return f"(CASE WHEN {v} IS NULL THEN '.' WHEN {v} = chr(1) THEN 'TRUE' WHEN {pick} = '' THEN '.' ELSE {pick} END)"
+
+
+POPULATION_ALLELES_CTE = f"""
+pop_alleles AS (
+  SELECT site_id, source_file, line_no, CAST(i - 1 AS INTEGER) AS alt_index, len(string_split(alt, ',')) AS n_alts,
+    {_chrom('chrom')} AS chrom, pos, upper({_strip('ref')}) AS ref, upper({_strip('a')}) AS alt, filter, info
+  FROM (SELECT *, unnest(string_split(alt, ',')) AS a, generate_subscripts(string_split(alt, ','), 1) AS i FROM population_sites)
+),
+pop_values AS (
+  SELECT *, {", ".join(f'{_allele_value(f)} AS "{f}"' for f in _POPULATION_FIELDS)} FROM pop_alleles
+)"""
+
+LOAD_POPULATION_SITES_SQL = f"""WITH {POPULATION_ALLELES_CTE}
+SELECT site_id, alt_index, chrom, pos, alt, field, value FROM (
+  UNPIVOT (SELECT site_id, alt_index, chrom, pos, alt, {", ".join(f'"{f}"' for f in _POPULATION_FIELDS)} FROM pop_values)
+  ON {", ".join(f'"{f}"' for f in _POPULATION_FIELDS)} INTO NAME field VALUE value
+)"""
+
+_GNOMAD_COLUMNS = ["gnomad_filter"] + ["gnomad_" + f.lower() for f in _POPULATION_FIELDS] + ["gnomad_source_file", "gnomad_info"]
+
+ROW_GNOMAD_CTE = f"""
+pop_first AS (
+  SELECT chrom, pos, ref, alt, arg_min(struct_pack(
+      gnomad_filter := coalesce(nullif({_strip('filter')}, ''), '.'),
+      {", ".join(f'gnomad_{f.lower()} := "{f}"' for f in _POPULATION_FIELDS)},
+      gnomad_source_file := source_file, gnomad_info := coalesce(nullif({_strip('info')}, ''), '.')),
+    struct_pack(k := CASE WHEN ends_with(source_file, '.gz') THEN 0 WHEN ends_with(source_file, '.bgz') THEN 1 ELSE 2 END,
+                n := source_file, l := line_no, a := alt_index, s := site_id)) AS w
+  FROM pop_values GROUP BY chrom, pos, ref, alt
+),
+row_gnomad AS (
+  SELECT k.call_id, k.sample_id, {", ".join(f"coalesce(p.w.{c}, '.') AS {c}" for c in _GNOMAD_COLUMNS)}
+  FROM keys k LEFT JOIN pop_first p ON p.chrom = k.chrom AND p.pos = k.pos AND p.ref = k.ref AND p.alt = k.alt
+)"""
+
+ANNOTATE_GNOMAD_SQL = f"""WITH {VARIANT_KEYS_CTE}, {POPULATION_ALLELES_CTE}, {ROW_GNOMAD_CTE}
+SELECT call_id, {", ".join(_GNOMAD_COLUMNS)} FROM row_gnomad"""
+
+RESTRICT_POPULATION_TO_CANDIDATES_SQL = f"""WITH {VARIANT_KEYS_CTE}, {POPULATION_ALLELES_CTE},
+cand AS (SELECT DISTINCT chrom, pos, ref, alt FROM keys WHERE {_COMPLETE})
+SELECT a.site_id, CAST(count(*) AS INTEGER) AS matched_alleles
+FROM pop_alleles a JOIN cand c ON c.chrom = a.chrom AND c.pos = a.pos AND c.ref = a.ref AND c.alt = a.alt
+GROUP BY a.site_id"""
+
+RARE_CLINICAL_VARIANTS_SQL = f"""WITH {VARIANT_KEYS_CTE}, {GENE_TOKENS_CTE}, {CLINICAL_FULL_CTE}, {ROW_CLINVAR_CTE}, {POPULATION_ALLELES_CTE}, {ROW_GNOMAD_CTE},
+j AS (
+  SELECT c.call_id, c.sample_id, c.clinvar_clnsig, g.gnomad_af,
+    CASE WHEN regexp_full_match(g.gnomad_af, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(g.gnomad_af AS DOUBLE) END AS af
+  FROM row_clinvar c JOIN row_gnomad g USING (call_id)
+)
+SELECT call_id, sample_id, clinvar_clnsig, af FROM j
+WHERE clinvar_clnsig <> '.' AND (gnomad_af = '.' OR af IS NULL OR af < 0.01)"""
+
+PANEL_GENE_HITS_SQL = f"""WITH {VARIANT_KEYS_CTE}, {GENE_TOKENS_CTE}, {GENE_PANELS_CTE},
+per_row AS (SELECT DISTINCT call_id, sample_id, token FROM tokens WHERE token <> '.'),
+per_gene AS (SELECT token AS gene, count(*) AS n_rows, count(DISTINCT sample_id) AS n_samples FROM per_row GROUP BY token)
+SELECT p.panel, p.gene, coalesce(g.n_rows, 0) AS n_rows, coalesce(g.n_samples, 0) AS n_samples
+FROM gene_panels p LEFT JOIN per_gene g ON g.gene = p.gene"""
+
+_VCF_SAMPLES_CTE = """
+vcf_samples AS (
+  SELECT file_name, any_value(string_split(line, chr(9))[10:]) AS samples FROM vcf_lines WHERE starts_with(line, '#CHROM') GROUP BY file_name
+)"""
+
+VCF_SAMPLE_GENOTYPES_SQL = f"""WITH {_vcf_records_cte()}, {_VCF_SAMPLES_CTE},
+per_alt AS (
+  SELECT file_name, line_no, CAST(i - 1 AS INTEGER) AS alt_index, f FROM (
+    SELECT *, generate_subscripts(string_split(f[5], ','), 1) AS i FROM vrec
+  )
+),
+calls AS (
+  SELECT p.file_name, p.line_no, p.alt_index, s.samples[j] AS sample_name, p.f[9 + j] AS sample_field,
+    CASE WHEN len(p.f) > 8 THEN list_position(string_split(p.f[9], ':'), 'GT') END AS gt_at
+  FROM per_alt p JOIN vcf_samples s USING (file_name), range(1, len(s.samples) + 1) r(j)
+  WHERE j <= len(p.f) - 9
+)
+SELECT file_name, line_no, alt_index, sample_name,
+  CASE WHEN gt_at IS NOT NULL THEN string_split(sample_field, ':')[gt_at] END AS gt
+FROM calls"""
+
+COHORT_GENOTYPE_COUNTS_SQL = f"""WITH {_vcf_records_cte()}, {_VCF_SAMPLES_CTE},
+per_alt AS (
+  SELECT file_name, line_no, CAST(i - 1 AS INTEGER) AS alt_index, {_chrom('f[1]')} AS chrom,
+    CAST({_strip('f[2]')} AS BIGINT) AS pos, upper({_strip('f[4]')}) AS ref, upper({_strip('string_split(f[5], \',\')[i]')}) AS alt, f
+  FROM (SELECT *, generate_subscripts(string_split(f[5], ','), 1) AS i FROM vrec)
+),
+calls AS (
+  SELECT p.chrom, p.pos, p.ref, p.alt, p.alt_index,
+    CASE WHEN len(p.f) > 8 AND list_position(string_split(p.f[9], ':'), 'GT') IS NOT NULL
+         THEN string_split(p.f[9 + j], ':')[list_position(string_split(p.f[9], ':'), 'GT')] END AS gt
+  FROM per_alt p JOIN vcf_samples s USING (file_name), range(1, len(s.samples) + 1) r(j)
+  WHERE j <= len(p.f) - 9
+),
+coded AS (SELECT *, string_split_regex(gt, '[/|]') AS codes, CAST(alt_index + 1 AS VARCHAR) AS k FROM calls)
+SELECT chrom, pos, ref, alt,
+  count(*) FILTER (WHERE gt IS NOT NULL AND list_contains(codes, k) AND NOT list_bool_and(list_transform(codes, lambda c: c = k))) AS n_het,
+  count(*) FILTER (WHERE gt IS NOT NULL AND list_bool_and(list_transform(codes, lambda c: c = k))) AS n_hom,
+  count(*) FILTER (WHERE gt IS NULL OR list_contains(codes, '.')) AS n_missing
+FROM coded GROUP BY chrom, pos, ref, alt"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -427,4 +601,13 @@ def all_sql() -> dict[str, str]:
         "boundary_distances": BOUNDARY_DISTANCES_SQL,
         "reference_mismatch_check": REFERENCE_MISMATCH_CHECK_SQL,
         "attach_sequence_window": ATTACH_SEQUENCE_WINDOW_SQL,
+        "load_clinical_sites": LOAD_CLINICAL_SITES_SQL,
+        "annotate_clinvar": ANNOTATE_CLINVAR_SQL,
+        "load_population_sites": LOAD_POPULATION_SITES_SQL,
+        "annotate_gnomad": ANNOTATE_GNOMAD_SQL,
+        "restrict_population_to_candidates": RESTRICT_POPULATION_TO_CANDIDATES_SQL,
+        "rare_clinical_variants": RARE_CLINICAL_VARIANTS_SQL,
+        "panel_gene_hits": PANEL_GENE_HITS_SQL,
+        "vcf_sample_genotypes": VCF_SAMPLE_GENOTYPES_SQL,
+        "cohort_genotype_counts": COHORT_GENOTYPE_COUNTS_SQL,
     }
