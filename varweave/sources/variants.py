@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from varweave.functions.keys import normalize_chrom, parse_position, row_alleles
 from varweave.functions.text import strip
+from varweave.operators.ordering import number_lines
 
 # Header spellings, in priority order, for each interpreted field.
 CHROM_ALIASES = ["Chr", "#CHROM", "CHROM", "Chromosome", "chrom", "chr"]
@@ -115,9 +116,9 @@ def read_variant_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
     """Read tab-separated call files with a header, every field as text.
 
     Adds `file_name` (decoded), `sample_id` (the file name without its
-    `.tsv`/`.tsv.gz` suffix) and `line_no`, the row's order within its file.
-    Gzip files are read whole by one task each; convert them to Parquet once
-    when they are re-read.
+    `.tsv`/`.tsv.gz` suffix) and `line_no`, the row's order within its file,
+    numbered without gathering a file in one task.  Gzip files are read whole
+    by one task each; convert them to Parquet once when they are re-read.
     """
     df = (
         spark.read.option("sep", "\t")
@@ -135,7 +136,4 @@ def read_variant_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
         F.monotonically_increasing_id().alias("_row"),
     )
     df = df.withColumn("sample_id", F.regexp_replace("file_name", r"(?i)\.tsv(\.gz)?$", ""))
-    from pyspark.sql.window import Window
-
-    w = Window.partitionBy("file_name").orderBy("_block", "_row")
-    return df.withColumn("line_no", F.row_number().over(w).cast("long")).drop("_block", "_row")
+    return number_lines(df, "file_name", ["_block", "_row"]).drop("_block", "_row")
