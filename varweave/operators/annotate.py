@@ -24,6 +24,7 @@ from varweave.functions.scores import splice_impact
 from varweave.functions.scores import first_parenthesised
 from varweave.functions.text import BLANK_LABELS, gene_tokens, strip, strip_or_null
 from varweave.operators.sizing import join_small
+from varweave.session import materialize
 from varweave.sources import resources as R
 from varweave.sources.variants import find_column
 
@@ -198,7 +199,7 @@ def clinvar_by_gene(cells: DataFrame, sites: DataFrame) -> DataFrame:
 
 def clinvar_by_cell(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """Level 2: per gene cell and key, the distinct level-1 strings over the cell's genes in token order."""
-    cells = _clinvar_cells(rows)
+    cells = materialize(_clinvar_cells(rows))
     level1 = _as_work_key(clinvar_by_gene(cells, sites))
     tokens = cells.select("_cell", *WORK_KEY, F.posexplode(gene_tokens("_cell")).alias("_ti", "gene"))
     m = tokens.join(level1, WORK_KEY + ["gene"], "inner")
@@ -270,7 +271,8 @@ def splice_hits(rows: DataFrame, scores: DataFrame) -> DataFrame:
         .filter(F.col("chrom").isNotNull() & F.col("pos").isNotNull() & F.col("ref").isNotNull() & F.col("alt").isNotNull())
         .distinct()
     )
-    hit_rows = restrict_to_candidates(R.splice_score_rows(scores), keys)
+    # cut the predictor output to the cohort's keys before parsing any delta text
+    hit_rows = R.splice_score_deltas(restrict_to_candidates(R.splice_score_keys(scores), keys))
     reduced = hit_rows.groupBy("chrom", "pos", "ref", "alt").agg(*[F.max(d).alias(d) for d in R.DELTAS])
     return reduced.select(
         F.col("chrom").alias("_chrom"), F.col("pos").alias("_pos"), F.col("ref").alias("_sref"), F.col("alt").alias("_salt"), *R.DELTAS

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from varweave.functions.keys import locus
 from varweave.operators import annotate as A
+from varweave.session import materialize
 
 SOURCES = ["panels", "revel", "alphamissense", "clinvar", "gnomad", "splice"]
 COLUMNS = {
@@ -54,7 +55,7 @@ def annotate(
     rows = A.with_splice_key(rows)
     given = {"panels": panels, "revel": missense, "alphamissense": am, "clinvar": clinical, "gnomad": population, "splice": splice}
     # every source works from the distinct combinations, computed once and shared
-    combos = rows.select(*COMBO).distinct()
+    combos = materialize(rows.select(*COMBO).distinct())
     table = combos
     if "panels" not in skip and panels is not None:
         table = table.join(A.panel_labels_by_cell(combos, panels), "_cell", "left")

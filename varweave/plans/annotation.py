@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varweave.operators import annotate as A
+from varweave.operators import enrich as E
 from varweave.sources import resources as R
 from varweave.sources.tables import read_table
 from varweave.session import output_path
@@ -126,40 +127,43 @@ def chromosomes_present(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- annotators
 
 
+def _one_source(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
+    """Variant rows annotated by one source, through the shared single-pass plan."""
+    table = {"panels": "panel_genes", "revel": "missense_scores", "alphamissense": "am_scores",
+             "clinvar": "clinical_sites", "gnomad": "population_sites", "splice": "splice_scores"}[source]
+    arg = {"panels": "panels", "revel": "missense", "alphamissense": "am", "clinvar": "clinical", "gnomad": "population", "splice": "splice"}[source]
+    skip = tuple(s for s in E.SOURCES if s != source)
+    return E.annotate(variant_rows(spark, tables_dir), skip=skip, **{arg: read_table(spark, tables_dir, table)})
+
+
 def annotate_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Panel labels and evidence of every variant row."""
-    rows = A.annotate_panels(variant_rows(spark, tables_dir), read_table(spark, tables_dir, "panel_genes"))
-    return rows.select("call_id", *A.PANEL_COLUMNS, *A.EVIDENCE_COLUMNS)
+    return _one_source(spark, tables_dir, "panels").select("call_id", *A.PANEL_COLUMNS, *A.EVIDENCE_COLUMNS)
 
 
 def annotate_revel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missense score of every one-base variant row."""
-    rows = A.annotate_revel(variant_rows(spark, tables_dir), read_table(spark, tables_dir, "missense_scores"))
-    return rows.select("call_id", "revel_score")
+    return _one_source(spark, tables_dir, "revel").select("call_id", "revel_score")
 
 
 def annotate_alphamissense(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pathogenicity score and class of every variant row."""
-    rows = A.annotate_alphamissense(variant_rows(spark, tables_dir), read_table(spark, tables_dir, "am_scores"))
-    return rows.select("call_id", "am_pathogenicity", "am_class")
+    return _one_source(spark, tables_dir, "alphamissense").select("call_id", "am_pathogenicity", "am_class")
 
 
 def annotate_clinvar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clinical assertions of every variant row, matched on key and gene."""
-    rows = A.annotate_clinvar(variant_rows(spark, tables_dir), read_table(spark, tables_dir, "clinical_sites"))
-    return rows.select("call_id", *A.CLINVAR_COLUMNS)
+    return _one_source(spark, tables_dir, "clinvar").select("call_id", *A.CLINVAR_COLUMNS)
 
 
 def annotate_gnomad(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population frequency fields of every variant row from the first matching record allele."""
-    rows = A.annotate_gnomad(variant_rows(spark, tables_dir), read_table(spark, tables_dir, "population_sites"))
-    return rows.select("call_id", *A.GNOMAD_COLUMNS)
+    return _one_source(spark, tables_dir, "gnomad").select("call_id", *A.GNOMAD_COLUMNS)
 
 
 def annotate_splice(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Imported splice deltas and their grade for every variant row."""
-    rows = A.annotate_splice(variant_rows(spark, tables_dir), read_table(spark, tables_dir, "splice_scores"))
-    return rows.select("call_id", *A.SPLICE_COLUMNS)
+    return _one_source(spark, tables_dir, "splice").select("call_id", *A.SPLICE_COLUMNS)
 
 
 def relevant_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from varweave.operators import genome as G
 from varweave.operators import sites as S
 from varweave.operators.ordering import number_rows
 from varweave.plans.annotation import variant_rows
-from varweave.session import output_path
+from varweave.session import materialize, output_path
 from varweave.sinks.files import write_lines, write_locus_lists
 from varweave.sources.tables import read_table
 from varweave.sources.variants import with_variant_keys
@@ -106,7 +106,7 @@ def sites_vcf_lines(sites: DataFrame, contig_name=S.vcf_chrom, info: str | None
 
 def export_sites_vcf(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The relevant distinct sites as a minimal VCF 4.2 (line_no, line), written as one text file."""
-    lines = sites_vcf_lines(relevant_site_table(spark, tables_dir))
+    lines = sites_vcf_lines(materialize(relevant_site_table(spark, tables_dir)))
     write_lines(lines, output_path(spark, out_dir, "sites-vcf"))
     return lines
 
@@ -124,7 +124,7 @@ def restyle_sites_for_genome(spark: SparkSession, tables_dir: str, out_dir: str
     contig lines built from the new names.
     """
     style = G.contig_style(read_table(spark, tables_dir, "genome_tiles")).first()["style"]
-    sites = relevant_site_table(spark, tables_dir)
+    sites = materialize(relevant_site_table(spark, tables_dir))
     renamed = S.restyle_sites(sites, style)
     write_lines(sites_vcf_lines(renamed, contig_name=lambda c: c), output_path(spark, out_dir, "restyled-vcf"))
     return renamed.select(*S.SITE_KEY)

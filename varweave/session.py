@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -66,3 +66,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
     """`out_dir` when given, else a new folder for `name` under the shared folder."""
     return out_dir or scratch_path(spark, name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and cut its lineage, as a reliable checkpoint in the shared folder.
+
+    For a small intermediate (distinct keys, sites) that several branches of
+    one plan read: without it each branch would recompute it from a full scan
+    of its inputs.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

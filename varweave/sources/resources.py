@@ -209,31 +209,40 @@ def stack_population_fields(wide: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- splice scores
 
 
-def splice_score_rows(scores: DataFrame) -> DataFrame:
-    """Splice predictor rows with a readable key and their four deltas (before reduction).
+def splice_score_keys(scores: DataFrame) -> DataFrame:
+    """Splice predictor rows with a readable key (chrom, pos, ref, alt), delta texts still unparsed.
 
-    Table rows use the ds_* cells; rows from VCF output also use their
-    `SpliceAI=` records; each delta is the larger of the two.
+    Rows with blank key parts, or a position that is not an integer, are dropped.
     """
     pos = strip("pos")
     keyed = scores.select(
-        "*",
-        normalize_chrom("chrom").alias("_chrom"),
-        F.when(pos.rlike(r"^[+-]?[0-9]+$"), pos.try_cast("long")).alias("_pos"),
-        upper_strip("ref").alias("_ref"),
-        upper_strip("alt").alias("_alt"),
-    ).filter(
-        (F.col("_chrom") != "") & F.col("_pos").isNotNull() & (F.col("_ref") != "") & (F.col("_alt") != "")
+        normalize_chrom("chrom").alias("chrom"),
+        F.when(pos.rlike(r"^[+-]?[0-9]+$"), pos.try_cast("long")).alias("pos"),
+        upper_strip("ref").alias("ref"),
+        upper_strip("alt").alias("alt"),
+        "source_file", *_TABLE_DELTA_COLUMNS.values(), "spliceai_info",
     )
+    return keyed.filter((F.col("chrom") != "") & F.col("pos").isNotNull() & (F.col("ref") != "") & (F.col("alt") != ""))
+
+
+def splice_score_deltas(keyed: DataFrame) -> DataFrame:
+    """Parse the delta texts of keyed splice rows into the four deltas.
+
+    Table rows use the ds_* cells; rows from VCF output also use their
+    `SpliceAI=` records; each delta is the larger of the two.
+    """
     is_vcf = F.lower("source_file").rlike(r"\.vcf(\.b?gz)?$")
-    rec = splice_info_deltas(F.col("spliceai_info"), F.col("_alt"))
+    rec = splice_info_deltas(F.col("spliceai_info"), F.col("alt"))
     deltas = []
     for name in DELTAS:
         table = delta_score(F.col(_TABLE_DELTA_COLUMNS[name]))
         deltas.append(F.when(is_vcf, F.greatest(table, rec[name])).otherwise(table).alias(name))
-    return keyed.select(
-        F.col("_chrom").alias("chrom"), F.col("_pos").alias("pos"), F.col("_ref").alias("ref"), F.col("_alt").alias("alt"), *deltas
-    )
+    return keyed.select("chrom", "pos", "ref", "alt", *deltas)
+
+
+def splice_score_rows(scores: DataFrame) -> DataFrame:
+    """Splice predictor rows with a readable key and their four deltas (before reduction)."""
+    return splice_score_deltas(splice_score_keys(scores))
 
 
 def splice_scores(scores: DataFrame) -> DataFrame:
