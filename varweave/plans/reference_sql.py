@@ -565,6 +565,104 @@ SELECT chrom, pos, ref, alt,
 FROM coded GROUP BY chrom, pos, ref, alt"""
 
 
+_SITE_CTES = f"{VARIANT_KEYS_CTE}, {GENE_TOKENS_CTE}, {GENE_PANELS_CTE}, {ROW_PANELS_CTE}, {SITES_CTE}, {TRANSCRIPTS_CTE}"
+
+# Why each relevant site can or cannot be scored, at distance 50 (half window 5050).
+SCORABILITY_CTE = f"""
+site_checks AS (
+  SELECT s.chrom, s.pos, s.ref, s.alt,
+    CASE WHEN s.pos - 5050 < 1 THEN 'window_start'
+         WHEN NOT EXISTS (SELECT 1 FROM tx t WHERE t.chrom = s.chrom AND t.tx_start <= s.pos AND s.pos <= t.tx_end) THEN 'no_transcript'
+         WHEN coalesce({_genome_range('s.chrom', 's.pos', 's.pos + length(s.ref) - 1')} <> s.ref, true) THEN 'ref_mismatch'
+         WHEN {_genome_range('s.chrom', 's.pos - 5050', 's.pos + 5050')} IS NULL THEN 'window_length'
+         WHEN length(s.ref) > 100 THEN 'ref_too_long' END AS skip_reason
+  FROM sites s
+),
+scorable AS (
+  SELECT c.chrom, c.pos, c.ref, c.alt, t.tx_name, t.tx_start, t.tx_end,
+    CASE WHEN regexp_matches(c.alt, '[.*<>-]') THEN 'symbolic_alt' END AS skip_reason,
+    NOT regexp_matches(c.alt, '[.*<>-]') AND NOT (length(c.ref) > 1 AND length(c.alt) > 1) AS score
+  FROM site_checks c JOIN tx t ON t.chrom = c.chrom AND t.tx_start <= c.pos AND c.pos <= t.tx_end
+  WHERE c.skip_reason IS NULL
+)"""
+
+SCORABILITY_CHECK_SQL = f"""WITH {_SITE_CTES}, {SCORABILITY_CTE}
+SELECT chrom, pos, ref, alt, CAST(NULL AS VARCHAR) AS tx_name, skip_reason, false AS score FROM site_checks WHERE skip_reason IS NOT NULL
+UNION ALL
+SELECT chrom, pos, ref, alt, tx_name, skip_reason, score FROM scorable"""
+
+ALLELE_SEQUENCES_SQL = f"""WITH {_SITE_CTES}, {SCORABILITY_CTE},
+windows AS (
+  SELECT p.*, {_genome_range('p.chrom', 'p.pos - 5050', 'p.pos + 5050')} AS seq FROM scorable p WHERE p.skip_reason IS NULL AND p.score
+),
+masked AS (
+  SELECT *, least(greatest(tx_start - (pos - 5050), 0), 10101) AS l FROM windows
+),
+masked2 AS (
+  SELECT *, least(greatest((pos + 5050) - tx_end, 0), 10101 - l) AS r FROM masked
+),
+refseq AS (
+  SELECT chrom, pos, ref, alt, tx_name,
+    repeat('N', CAST(l AS BIGINT)) || substr(seq, CAST(l + 1 AS BIGINT), CAST(10101 - l - r AS BIGINT)) || repeat('N', CAST(r AS BIGINT)) AS ref_seq
+  FROM masked2
+)
+SELECT chrom, pos, ref, alt, tx_name, ref_seq,
+  substr(ref_seq, 1, 5050) || alt || substr(ref_seq, 5050 + length(ref) + 1) AS alt_seq
+FROM refseq"""
+
+_FIRST_CTE = """
+first_seen AS (
+  SELECT chrom, pos, sref AS ref, salt AS alt, min(struct_pack(f := file_name, l := line_no, c := call_id)) AS o
+  FROM relevant WHERE chrom IS NOT NULL AND pos IS NOT NULL AND sref IS NOT NULL AND salt IS NOT NULL
+  GROUP BY chrom, pos, sref, salt
+)"""
+
+
+def _vcf_lines_sql(contig: str) -> str:
+    return f"""
+vcf_text AS (
+  SELECT 0 AS sec, '' AS c, NULL AS f, NULL AS l, NULL AS k, '##fileformat=VCFv4.2' AS line
+  UNION ALL
+  SELECT DISTINCT 2, {contig}, NULL, NULL, NULL, '##contig=<ID=' || {contig} || '>' FROM first_seen
+  UNION ALL
+  SELECT 3, '', NULL, NULL, NULL, '#CHROM' || chr(9) || 'POS' || chr(9) || 'ID' || chr(9) || 'REF' || chr(9) || 'ALT' || chr(9) || 'QUAL' || chr(9) || 'FILTER' || chr(9) || 'INFO'
+  UNION ALL
+  SELECT 4, '', o.f, o.l, o.c, concat_ws(chr(9), {contig}, CAST(pos AS VARCHAR), '.', ref, alt, '.', '.', '.') FROM first_seen
+)
+SELECT row_number() OVER (ORDER BY sec, c, f, l, k) AS line_no, line FROM vcf_text"""
+
+
+EXPORT_SITES_VCF_SQL = f"""WITH {VARIANT_KEYS_CTE}, {GENE_TOKENS_CTE}, {GENE_PANELS_CTE}, {ROW_PANELS_CTE}, {_FIRST_CTE}, {_vcf_lines_sql("'chr' || chrom")}"""
+
+RESTYLE_SITES_FOR_GENOME_SQL = f"""WITH {VARIANT_KEYS_CTE}, {GENE_TOKENS_CTE}, {GENE_PANELS_CTE}, {ROW_PANELS_CTE}, {SITES_CTE},
+style AS ({CONTIG_STYLE_SQL.strip()})
+SELECT CASE WHEN st.style = 'chr' THEN (CASE WHEN s.chrom IN ('M', 'MT') THEN 'chrM' ELSE 'chr' || s.chrom END)
+            WHEN st.style = 'plain' THEN (CASE WHEN regexp_replace(s.chrom, '^chr', '') = 'M' THEN 'MT' ELSE regexp_replace(s.chrom, '^chr', '') END)
+            ELSE s.chrom END AS chrom,
+  s.pos, s.ref, s.alt
+FROM sites s, style st"""
+
+GENE_OVERLAP_CLUSTERS_SQL = """WITH RECURSIVE
+links AS (
+  SELECT DISTINCT a.gene AS g1, b.gene AS g2 FROM transcripts a JOIN transcripts b
+    ON a.chrom = b.chrom AND a.tx_start + 1 <= b.tx_end AND b.tx_start + 1 <= a.tx_end
+),
+reach(gene, other) AS (
+  SELECT DISTINCT gene, gene FROM transcripts
+  UNION
+  SELECT r.gene, l.g2 FROM reach r JOIN links l ON l.g1 = r.other
+)
+SELECT gene, min(other) AS cluster FROM reach GROUP BY gene"""
+
+_ROW_COLUMNS = ["sample_id", "gene", "transcript", "variant", "chr", "coordinate", "ref", "alt", "variant_type", "genotype", "filters",
+                "quality", "consequence", "hgvsc", "hgvsp", "allele_freq", "dbsnp_id", "read_depth", "alt_read_depth", "panel_category"]
+
+DEDUPE_REPEATED_LINES_SQL = f"""
+SELECT a.call_id, a.file_name, a.line_no FROM variant_rows a JOIN variant_rows b
+  ON a.file_name = b.file_name AND a.line_no = b.line_no + 1
+WHERE {" AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _ROW_COLUMNS)}"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -610,4 +708,10 @@ def all_sql() -> dict[str, str]:
         "panel_gene_hits": PANEL_GENE_HITS_SQL,
         "vcf_sample_genotypes": VCF_SAMPLE_GENOTYPES_SQL,
         "cohort_genotype_counts": COHORT_GENOTYPE_COUNTS_SQL,
+        "scorability_check": SCORABILITY_CHECK_SQL,
+        "allele_sequences": ALLELE_SEQUENCES_SQL,
+        "export_sites_vcf": EXPORT_SITES_VCF_SQL,
+        "restyle_sites_for_genome": RESTYLE_SITES_FOR_GENOME_SQL,
+        "gene_overlap_clusters": GENE_OVERLAP_CLUSTERS_SQL,
+        "dedupe_repeated_lines": DEDUPE_REPEATED_LINES_SQL,
     }
