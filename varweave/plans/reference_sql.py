@@ -663,6 +663,55 @@ SELECT a.call_id, a.file_name, a.line_no FROM variant_rows a JOIN variant_rows b
 WHERE {" AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _ROW_COLUMNS)}"""
 
 
+
+def _vcf_gene(info: str, alt: str) -> str:
+    direct = []
+    for k in ["Gene", "GENE", "SYMBOL", "HGNC"]:
+        v = _info_value(info, k)
+        first = _strip(f"split_part({v}, ',', 1)")
+        direct.append(f"CASE WHEN {v} IS NOT NULL AND {v} <> chr(1) AND {v} <> '' THEN {first} END")
+    gi = _info_value(info, "GENEINFO")
+    symbol = _strip("split_part(t, ':', 1)")
+    gi_text = f"CASE WHEN {gi} = chr(1) THEN '' ELSE coalesce({gi}, '') END"
+    symbols = f"list_sort(list_distinct(list_transform(list_filter(string_split({gi_text}, '|'), lambda t: t <> ''), lambda t: {symbol})))"
+    ann = _info_value(info, "ANN")
+    ann_text = f"CASE WHEN {ann} = chr(1) THEN '' ELSE coalesce({ann}, '') END"
+    records = f"list_transform(string_split({ann_text}, ','), lambda r: string_split(r, '|'))"
+    picked = f"list_filter({records}, lambda p: len(p) > 3 AND ({alt} = '' OR p[1] = {alt}))"
+    ann_genes = f"list_sort(list_distinct(list_filter(list_transform({picked}, lambda p: p[4]), lambda g: g <> '')))"
+    return (f"coalesce({', '.join(direct)}, CASE WHEN len({symbols}) > 0 THEN array_to_string({symbols}, ',') END, "
+            f"CASE WHEN len({ann_genes}) > 0 THEN array_to_string({ann_genes}, ',') END, '.')")
+
+
+_ALT_I = "string_split(r.f[5], ',')[i]"
+
+INGEST_VARIANT_VCF_SQL = f"""WITH {_vcf_records_cte()}, {_VCF_SAMPLES_CTE},
+per_alt AS (
+  SELECT r.file_name, r.line_no, CAST(i - 1 AS INTEGER) AS alt_index, r.f, s.samples,
+    upper({_strip(_ALT_I)}) AS alt_u, upper({_strip('r.f[4]')}) AS ref_u
+  FROM (SELECT *, generate_subscripts(string_split(f[5], ','), 1) AS i FROM vrec) r LEFT JOIN vcf_samples s USING (file_name)
+),
+calls AS (
+  SELECT p.file_name, p.line_no, p.alt_index, j, p.samples[j] AS name,
+    CASE WHEN len(p.f) > 8 AND list_position(string_split(p.f[9], ':'), 'GT') IS NOT NULL
+         THEN string_split(p.f[9 + j], ':')[list_position(string_split(p.f[9], ':'), 'GT')] END AS gt
+  FROM per_alt p, range(1, coalesce(len(p.samples), 0) + 1) r(j)
+  WHERE j <= len(p.f) - 9
+),
+genotypes AS (
+  SELECT file_name, line_no, alt_index, string_agg(name || ':' || gt, ';' ORDER BY j) FILTER (WHERE gt IS NOT NULL) AS g
+  FROM calls GROUP BY ALL
+)
+SELECT p.file_name, p.line_no, p.alt_index, {_chrom('p.f[1]')} AS chrom, CAST({_strip('p.f[2]')} AS BIGINT) AS pos,
+  p.ref_u AS ref, p.alt_u AS alt,
+  CASE WHEN length(p.ref_u) = 1 AND length(p.alt_u) = 1 THEN 'SNV' WHEN length(p.alt_u) > length(p.ref_u) THEN 'insertion'
+       WHEN length(p.alt_u) < length(p.ref_u) THEN 'deletion' ELSE 'substitution' END AS variant_type,
+  {_vcf_gene('p.f[8]', 'p.alt_u')} AS gene,
+  CASE WHEN coalesce(len(p.samples), 0) = 0 OR len(p.f) <= 9 THEN NULL ELSE coalesce(g.g, '.') END AS genotype,
+  p.f[7] AS filters, p.f[6] AS quality, coalesce(nullif({_strip('p.f[3]')}, ''), '.') AS dbsnp_id
+FROM per_alt p LEFT JOIN genotypes g USING (file_name, line_no, alt_index)"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -714,4 +763,5 @@ def all_sql() -> dict[str, str]:
         "restyle_sites_for_genome": RESTYLE_SITES_FOR_GENOME_SQL,
         "gene_overlap_clusters": GENE_OVERLAP_CLUSTERS_SQL,
         "dedupe_repeated_lines": DEDUPE_REPEATED_LINES_SQL,
+        "ingest_variant_vcf": INGEST_VARIANT_VCF_SQL,
     }
