@@ -76,3 +76,16 @@ def test_rerun_replaces_only_that_step(spark, data_dir, scratch):
     a = {r[key]: tuple(r) for r in annotated.collect()}
     b = {r[key]: tuple(r) for r in redone.collect()}
     assert a == b
+
+
+def test_missing_source_fills_dots_and_skipped_source_adds_nothing(spark, data_dir):
+    from varweave.operators import enrich as E
+    from varweave.sources.variants import with_variant_keys
+
+    tables = os.path.join(data_dir, "sf0.001")
+    rows = with_variant_keys(read_table(spark, tables, "variant_rows"))
+    out = E.annotate(rows, panels=None, missense=read_table(spark, tables, "missense_scores"), skip=("alphamissense", "clinvar", "gnomad", "splice"))
+    cols = set(out.columns)
+    assert {"mendeliome", "paediatric_evidence", "revel_score", "locus"} <= cols
+    assert not {"am_class", "clinvar_id", "gnomad_af", "spliceai_max"} & cols
+    assert {r["mendeliome"] for r in out.select("mendeliome").collect()} == {"."}

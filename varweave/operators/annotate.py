@@ -127,7 +127,7 @@ def relevant_condition(rows: DataFrame) -> F.Column:
 
 
 def filter_clinically_relevant(rows: DataFrame) -> DataFrame:
-    """Rows that matter clinically (see `relevant_condition`); needs panel columns to judge by labels."""
+    """Rows that matter clinically (see `relevant_condition`); needs panel columns to decide by labels."""
     return rows.filter(relevant_condition(rows))
 
 
