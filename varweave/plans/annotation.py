@@ -168,8 +168,7 @@ def annotate_splice(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def relevant_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variant rows with panel labels, filtered to the clinically relevant ones."""
-    rows = A.annotate_panels(variant_rows(spark, tables_dir), read_table(spark, tables_dir, "panel_genes"))
-    return A.filter_clinically_relevant(rows)
+    return A.filter_clinically_relevant(_one_source(spark, tables_dir, "panels"))
 
 
 def filter_clinically_relevant(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,7 +177,15 @@ def filter_clinically_relevant(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def panel_missense_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Relevant variant rows with their Mendeliome label and missense score."""
-    rel = relevant_rows(spark, tables_dir)
-    scored = A.annotate_revel(rel, read_table(spark, tables_dir, "missense_scores"))
-    return scored.select("call_id", "sample_id", F.col("_gene").alias("gene"), "mendeliome", "revel_score")
+    """Relevant variant rows with their Mendeliome label and missense score.
+
+    Both sources run in one pass over the rows' distinct combinations; the
+    relevance filter then applies to the labelled rows.
+    """
+    rows = E.annotate(
+        variant_rows(spark, tables_dir),
+        panels=read_table(spark, tables_dir, "panel_genes"),
+        missense=read_table(spark, tables_dir, "missense_scores"),
+        skip=("alphamissense", "clinvar", "gnomad", "splice"),
+    )
+    return A.filter_clinically_relevant(rows).select("call_id", "sample_id", F.col("_gene").alias("gene"), "mendeliome", "revel_score")
