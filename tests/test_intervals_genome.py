@@ -68,3 +68,21 @@ def test_contig_style(spark):
     both = spark.createDataFrame([("1",), ("chr1",)], "chrom string")
     assert contig_style(plain).collect()[0]["style"] == "plain"
     assert contig_style(both).collect()[0]["style"] is None
+
+
+def test_gene_clusters_follow_chains_of_overlaps(spark):
+    from varweave.operators.intervals import gene_clusters
+
+    # made-up gene model: E-D-C-B-A overlap in a chain on chr 1, Z stands alone, Y overlaps A but on chr 2
+    rows = [
+        ("t1", "E", "1", "+", 0, 100, "0,", "100,"),
+        ("t2", "D", "1", "+", 99, 200, "99,", "200,"),
+        ("t3", "C", "1", "+", 199, 300, "199,", "300,"),
+        ("t4", "B", "1", "+", 299, 400, "299,", "400,"),
+        ("t5", "A", "1", "+", 399, 500, "399,", "500,"),
+        ("t6", "Z", "1", "+", 500, 600, "500,", "600,"),
+        ("t7", "Y", "2", "+", 399, 500, "399,", "500,"),
+    ]
+    tx = spark.createDataFrame(rows, "tx_name string, gene string, chrom string, strand string, tx_start long, tx_end long, exon_starts string, exon_ends string")
+    got = {r["gene"]: r["cluster"] for r in gene_clusters(spark, tx).collect()}
+    assert got == {"A": "A", "B": "A", "C": "A", "D": "A", "E": "A", "Z": "Z", "Y": "Y"}

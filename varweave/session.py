@@ -70,12 +70,16 @@ def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or scratch_path(spark, name)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage, as a reliable checkpoint in the shared folder.
-
-    For a small intermediate (distinct keys, sites) that several branches of
-    one plan read: without it each branch would recompute it from a full scan
-    of its inputs.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute `df` once and cut its lineage, as a Parquet table written under the shared folder.
+
+    For an intermediate (distinct keys, sites, numbered rows) that several
+    branches of one plan read: without it each branch would recompute it from
+    a full scan of its inputs.  A written table is computed in one pass (an
+    eager checkpoint of an unpersisted plan computes it twice), and its file
+    sizes let the optimizer size later joins.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
