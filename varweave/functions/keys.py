@@ -91,12 +91,6 @@ def variant_class(ref: Column | str, alt: Column | str) -> Column:
     )
 
 
-def key_complete(prefix: str = "") -> Column:
-    return F.col(prefix + "chrom").isNotNull() & F.col(prefix + "pos").isNotNull() & F.col(
-        prefix + "ref"
-    ).isNotNull() & F.col(prefix + "alt").isNotNull()
-
-
 def locus(chrom: Column | str, pos: Column | str) -> Column:
     """'chr<chrom>:<pos>', or '.' when either part is missing."""
     return F.coalesce(F.concat(F.lit("chr"), col_(chrom), F.lit(":"), col_(pos).cast("string")), F.lit("."))

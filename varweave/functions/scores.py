@@ -48,11 +48,6 @@ def splice_info_deltas(info: Column | str, alt: Column | str) -> dict[str, Colum
     return out
 
 
-def splice_max(*deltas: Column) -> Column:
-    """Largest non-null delta; null when all are null."""
-    return F.greatest(*deltas)
-
-
 def splice_impact(max_delta: Column) -> Column:
     return (
         F.when(max_delta.isNull(), F.lit(None).cast("string"))

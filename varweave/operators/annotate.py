@@ -107,12 +107,6 @@ def annotate_panels(rows: DataFrame, panels: DataFrame) -> DataFrame:
     )
 
 
-def fill_panels(rows: DataFrame) -> DataFrame:
-    """Panel columns filled with '.', for when the panel lists are missing."""
-    rows = _replace(rows, PANEL_COLUMNS + EVIDENCE_COLUMNS)
-    return rows.select("*", *[F.lit(".").alias(c) for c in PANEL_COLUMNS + EVIDENCE_COLUMNS])
-
-
 def relevant_condition(rows: DataFrame) -> F.Column:
     """Row predicate: listed in a relevant panel category, else labelled by any panel."""
     cat = find_column(rows.columns, ["Panel_Category"])

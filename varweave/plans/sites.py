@@ -22,10 +22,6 @@ from varweave.sinks.files import write_lines, write_locus_lists
 from varweave.sources.tables import read_table
 from varweave.sources.variants import with_variant_keys
 
-# Reasons a variant row's key is incomplete, in the order they are tested.
-KEY_FAILURES = ["chrom", "pos", "ref", "alt"]
-
-
 def key_failure_reason() -> F.Column:
     """The first missing key part of a row with reserved key columns, or null."""
     return (

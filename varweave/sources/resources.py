@@ -193,11 +193,6 @@ def population_values(alleles: DataFrame) -> DataFrame:
     return staged.select(*cols, *vals)
 
 
-def population_long(sites: DataFrame) -> DataFrame:
-    """site_id, alt_index, chrom, pos, alt, field, value: one row per record allele and field."""
-    return stack_population_fields(population_values(population_alleles(sites)))
-
-
 def stack_population_fields(wide: DataFrame) -> DataFrame:
     """Per-allele field columns stacked into (field, value) rows."""
     stacked = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"`{f}`").alias("value")) for f in POPULATION_FIELDS]))
