@@ -5,6 +5,7 @@ import os
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from varweave.operators import runs as U
 from varweave.plans import annotation, cohort, jobs, runs, sites
@@ -97,3 +98,28 @@ def test_splice_impact_by_gene_matches_row_grades(spark, data_dir):
             want[t][g] += 1
     got = {r["gene"]: (r["n_high"], r["n_medium"], r["n_low"]) for r in cohort.splice_impact_by_gene(spark, tables).collect()}
     assert got == {g: (c["High"], c["Medium"], c["Low"]) for g, c in want.items()}
+
+
+@pytest.mark.parametrize("start", ["panelapp", "alphamissense"])
+def test_manifest_batch_outcomes(spark, data_dir, scratch, start):
+    tables = os.path.join(data_dir, "sf0.01")
+    rows = pq.read_table(os.path.join(tables, "variant_rows.parquet"), columns=["file_name"]).to_pylist()
+    vcf = pq.read_table(os.path.join(tables, "vcf_lines.parquet"), columns=["file_name"]).to_pylist()
+    per_file = Counter(r["file_name"] for r in rows)
+    vcf_files = {r["file_name"] for r in vcf}
+    chosen = {r["sample_id"]: r["vcf_file"] for r in runs.select_manifest_samples(spark, tables).collect()}
+    got = jobs.annotate_manifest_batch(spark, tables, start_from=start, out_dir=scratch).collect()
+    before = ["panelapp", "revel", "alphamissense", "clinvar", "gnomad", "vep", "spliceai"]
+    before = set(before[: before.index(start)]) | {"vep"}
+    assert {r["sample_id"] for r in got} == set(chosen)
+    for r in got:
+        name = (chosen[r["sample_id"]] or "").split("/")[-1]
+        found = name in per_file or name in vcf_files
+        if r["step"] in before:
+            assert r["outcome"] == "skipped" and r["total"] is None
+        elif not found:
+            assert r["outcome"] == "failed"
+        else:
+            assert r["outcome"] == "completed"
+            if name in per_file:
+                assert r["total"] == per_file[name]
