@@ -76,3 +76,19 @@ def test_streaming_status_with_files_arriving_late(spark, scratch):
     assert got == {"s1": "revel", "s2": "vep"}
     assert not os.path.exists(os.path.join(state, "missing"))
     shutil.rmtree(src)
+
+
+def test_stream_annotation_equals_batch_and_restart_adds_nothing(spark, data_dir, scratch):
+    from varweave.plans import jobs
+    from varweave.streaming.annotate import stream_annotate_new_samples
+
+    tables = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "stream")
+    streamed = stream_annotate_new_samples(spark, tables, out)
+    batch = jobs.annotate_variant_file(spark, tables, out_dir=os.path.join(scratch, "batch"))
+    cols = batch.columns
+    a = sorted(tuple(r) for r in streamed.select(*cols).collect())
+    b = sorted(tuple(r) for r in batch.collect())
+    assert a == b
+    again = stream_annotate_new_samples(spark, tables, out)
+    assert again.count() == len(a)
