@@ -89,3 +89,31 @@ def test_missing_source_fills_dots_and_skipped_source_adds_nothing(spark, data_d
     assert {"mendeliome", "paediatric_evidence", "revel_score", "locus"} <= cols
     assert not {"am_class", "clinvar_id", "gnomad_af", "spliceai_max"} & cols
     assert {r["mendeliome"] for r in out.select("mendeliome").collect()} == {"."}
+
+
+def test_validation_splits_rows_into_valid_and_quarantine(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "odd")
+    if not os.path.isdir(tables):
+        tables = os.path.join(os.path.dirname(data_dir), "odd")
+    bad = sites.validate_variant_rows(spark, tables, scratch)
+    valid = spark.read.parquet(os.path.join(scratch, "valid"))
+    total = read_table(spark, tables, "variant_rows").count()
+    assert bad.count() + valid.count() == total
+    assert bad.join(valid, "call_id").count() == 0
+    assert {r["reason"] for r in bad.collect()} <= {"chrom", "pos", "ref", "alt"}
+
+
+def test_annotated_tsv_round_trip_keeps_input_columns(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.001")
+    out = jobs.export_annotated_tsv(spark, tables, scratch)
+    one = out.select("sample_id").orderBy("sample_id").first()["sample_id"]
+    lines = read_parts(os.path.join(scratch, "tsv", f"sample_id={one}"))
+    header = lines[0].split("\t")
+    assert header == [c for c in out.columns if c != "sample_id"]
+    src = read_table(spark, tables, "variant_rows").filter(F.col("sample_id") == one).orderBy("line_no").collect()
+    assert len(lines) - 1 == len(src)
+    for line, r in zip(lines[1:], src):
+        cells = line.split("\t")
+        for name in ("gene", "variant", "chr", "coordinate"):
+            v = cells[header.index(name)]
+            assert v == ("" if r[name] is None else r[name]) or v.startswith('"')
