@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from varweave.llm.decontaminate import drop_leaking
 from varweave.llm.jaccard_join import near_duplicate_groups
+from varweave.llm.membership import may_hold
 from varweave.llm.packing import pack
 from varweave.llm.quality import fit_quality
 from varweave.llm.queries import labelled_for_training, table
@@ -31,7 +32,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles."""
     groups = near_duplicate_groups(docs, n=5, least=0.8)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    others = materialize(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
+    doubtful = may_hold(others, "doc_id")
+    kept = docs.where(doubtful).join(others, "doc_id", "left_anti").select(*docs.columns)
+    return docs.where(~doubtful).unionAll(kept)  # most texts need no shuffle
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -24,13 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varweave.llm.components import components
+from varweave.llm.membership import may_hold
 from varweave.llm.wordhash import Words, chunks, mix
 from varweave.session import materialize
 
 #: Coordinates of the tree's boxes, and of the finer points within a leaf.
 BOX_GROUPS, POINT_GROUPS = 16, 64
-#: N-grams of all texts in a leaf together, about.
-LEAF_GRAMS = 100_000
+#: N-grams of all texts in a leaf together, and texts in a leaf, about.
+LEAF_GRAMS, LEAF_TEXTS = 1_000_000, 1000
 _SIZE_STEP = 1.5
 
 
@@ -127,7 +128,7 @@ def _search(pair: pd.DataFrame, least: float) -> pd.DataFrame:
 
 def _links(branches: DataFrame, texts: DataFrame, n: int, least: float) -> DataFrame:
     """Verified links between texts of the same branch: `branches` has branch, doc_id, n_grams, point."""
-    size = branches.groupBy("branch").agg(F.ceil(F.sum("n_grams") / LEAF_GRAMS).alias("leaves"), F.count("*").alias("texts")).where("texts > 1")
+    size = branches.groupBy("branch").agg(F.ceil(F.greatest(F.sum("n_grams") / LEAF_GRAMS, F.count("*") / LEAF_TEXTS)).alias("leaves"), F.count("*").alias("texts")).where("texts > 1")
     placed = materialize(branches.join(size, "branch").withColumn("leaf", F.pmod(F.xxhash64("doc_id"), "leaves")).drop("leaves", "texts"), "leaves")
     corners = [f(F.col("point")[i]).alias(f"{name}{i}") for name, f in (("least", F.min), ("most", F.max)) for i in range(BOX_GROUPS)]
     boxes = placed.groupBy("branch", "leaf").agg(F.min("n_grams").alias("smallest"), F.max("n_grams").alias("largest"), *corners)
@@ -146,7 +147,8 @@ def _links(branches: DataFrame, texts: DataFrame, n: int, least: float) -> DataF
                 found = [grams[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch["branch"], batch["leaf"], batch["doc_id"], pa.array(found, pa.binary())], ["branch", "leaf", "doc_id", "grams"])
 
-    members = texts.select("doc_id", "text").join(placed.select("doc_id", "branch", "leaf"), "doc_id").select("branch", "leaf", "doc_id", "text")
+    searched = texts.select("doc_id", "text").where(may_hold(placed, "doc_id"))
+    members = searched.join(placed.select("doc_id", "branch", "leaf"), "doc_id").select("branch", "leaf", "doc_id", "text")
     grams = members.mapInArrow(sets, "branch long, leaf long, doc_id long, grams binary")
     visited = grams.join(visits, ["branch", "leaf"])
     return visited.groupBy("branch", "one", "two").applyInPandas(lambda pair: _search(pair, least), "a long, b long")
