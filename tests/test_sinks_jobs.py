@@ -11,17 +11,16 @@ from varweave.sources.tables import read_table
 
 
 def read_parts(folder):
-    lines = []
-    for p in sorted(glob.glob(os.path.join(folder, "part-*"))):
-        with open(p, encoding="utf-8") as f:
-            lines += f.read().splitlines()
-    return lines
+    """Lines of an output that must be a single file."""
+    (part,) = glob.glob(os.path.join(folder, "part-*"))
+    with open(part, encoding="utf-8") as f:
+        return f.read().splitlines()
 
 
 def test_tsv_per_group_has_one_header_and_keeps_order(spark, scratch):
     rows = [("s1", i, f"v{i}", "a\tb" if i == 3 else None) for i in range(50, 0, -1)] + [("s2", 1, "w", "x")]
     df = spark.createDataFrame(rows, "sample_id string, line_no long, value string, note string").repartition(5)
-    write_tsv_per_group(df, scratch, "sample_id", ["line_no"], partitions=4)
+    write_tsv_per_group(df, scratch, "sample_id", ["line_no"])
     s1 = read_parts(os.path.join(scratch, "sample_id=s1"))
     assert s1[0] == "line_no\tvalue\tnote"
     assert [int(x.split("\t")[0]) for x in s1[1:]] == list(range(1, 51))
@@ -35,6 +34,8 @@ def test_locus_lists_follow_line_order(spark, data_dir, scratch):
     one = loci.select("sample_id").distinct().orderBy("sample_id").first()["sample_id"]
     expected = [r["locus"] for r in loci.filter(F.col("sample_id") == one).orderBy("line_no").collect()]
     assert read_parts(os.path.join(scratch, f"sample_id={one}")) == expected
+    for folder in glob.glob(os.path.join(scratch, "sample_id=*")):
+        assert len(glob.glob(os.path.join(folder, "part-*"))) == 1
 
 
 def test_sites_vcf_lines(spark, data_dir, scratch):

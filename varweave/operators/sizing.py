@@ -1,47 +1,17 @@
-"""Join strategy for sides whose size must be proven before broadcasting.
+"""Joins to a side that is small for reasons the optimizer can't see.
 
-A broadcast copies one side to every executor, so it is only safe when that
-side is known to be small.  `join_small` asks the optimizer for the side's
-estimated size, which for scans, projections, filters and aggregations is an
-upper bound (the input files' size), and broadcasts only under a byte bound;
-no job runs for the check.  When the plan has no such bound (it holds a join
-or a generator, whose estimates can fall short), the rows are counted instead.
-Above the bound the join is left to a shuffle, where adaptive execution may
-still broadcast it once the real size is known, or split skewed partitions
-of the large side.
+Spark broadcasts a side by its estimated size, and the estimate of a filtered
+or aggregated table follows the size of its inputs.  Written to the shared
+folder first, the side has its real size, and Spark chooses the join by it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest side, in bytes of its inputs, that may be broadcast.
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-# Largest side, in rows, when the size must be counted.
-BROADCAST_MAX_ROWS = 1_000_000
-
-# Plan nodes whose output size estimate is not an upper bound.
-_UNBOUNDED_NODES = ("Join", "Generate", "Expand")
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of `df` when it bounds the real size from above, else None."""
-    plan = df._jdf.queryExecution().optimizedPlan()
-    if any(n in plan.toString() for n in _UNBOUNDED_NODES):
-        return None
-    return int(str(plan.stats().sizeInBytes()))
-
-
-def is_bounded(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when `df` is proven small enough to broadcast."""
-    size = estimated_bytes(df)
-    if size is not None:
-        return size <= max_bytes
-    return df.limit(max_rows + 1).count() <= max_rows
+from varweave.session import materialize
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join `big` to `small`, broadcasting `small` only when its size is proven bounded."""
-    side = F.broadcast(small) if is_bounded(small) else small
-    return big.join(side, on, how)
+    """Join `big` to `small`, computing `small` once and leaving the strategy to Spark."""
+    return big.join(materialize(small, "small-side"), on, how)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varweave.functions.text import distinct_gene_tokens, strip
 from varweave.operators import annotate as A
 from varweave.operators import cohort as C
 from varweave.plans.annotation import variant_rows
+from varweave.session import materialize
 from varweave.sources import resources as R
 from varweave.sources.tables import read_table
 
@@ -69,14 +71,51 @@ def clinvar_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.clinvar_conflicts(R.clinical_sites(read_table(spark, tables_dir, "clinical_sites")))
 
 
+def _frequency(af: F.Column) -> F.Column:
+    """A frequency text as a number; null if it isn't a single number."""
+    return F.when(af.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), af.try_cast("double"))
+
+
+def recessive_candidates(spark: SparkSession, tables_dir: str, max_af: float = 0.01, panel: str = "Mendeliome") -> DataFrame:
+    """Per sample, genes of the panel with a rare homozygous variant or at least two rare heterozygous ones."""
+    genes = R.gene_panels(read_table(spark, tables_dir, "panel_genes")).where(F.col("panel") == panel).select(F.col("gene").alias("gene_token")).distinct()
+    rows = A.annotate_gnomad(variant_rows(spark, tables_dir), read_table(spark, tables_dir, "population_sites"))
+    af = _frequency(F.col("gnomad_af"))
+    rare = rows.where("_chrom is not null and _pos is not null and _ref is not null and _alt is not null").where(af.isNull() | (af < max_af))
+    calls = C.with_gene_token(rare).join(genes, "gene_token").withColumn("call", F.lower(strip("genotype"))).where("call in ('hom', 'het')")
+    # one row per sample, gene and key: 'hom' outranks 'het'
+    keys = calls.groupBy("sample_id", "gene_token", "_chrom", "_pos", "_ref", "_alt").agg(F.max("call").alias("call"))
+    counts = keys.groupBy("sample_id", F.col("gene_token").alias("gene")).agg(F.count_if(F.col("call") == "hom").alias("n_hom"), F.count_if(F.col("call") == "het").alias("n_het"))
+    pattern = F.when(F.col("n_hom") >= 1, "homozygous").when(F.col("n_het") >= 2, "compound_het")
+    return counts.select("sample_id", "gene", pattern.alias("pattern"), "n_hom", "n_het").where("pattern is not null")
+
+
+def _significances(cells: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per key and gene of `cells`, the distinct clinical significances of the matching records."""
+    keys = cells.select("chrom", "pos", "ref", "alt").distinct()
+    records = R.clinical_fields(A.restrict_to_candidates(R.clinical_alleles(sites), keys))
+    found = records.select("chrom", "pos", "ref", "alt", F.explode("genes").alias("gene"), "clnsig").where("clnsig != '.'").distinct()
+    return found.join(cells, ["chrom", "pos", "ref", "alt", "gene"]).select("cell", "chrom", "pos", "ref", "alt", "clnsig").distinct()
+
+
+def reclassified_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variant rows whose clinical significances differ between the stored assertions and their next release."""
+    rows = variant_rows(spark, tables_dir)
+    key = ["cell", "chrom", "pos", "ref", "alt"]
+    keyed = rows.select("call_id", "sample_id", F.col("_cell").alias("cell"), *[F.col(f"_{c}").alias(c) for c in key[1:]])
+    cells = materialize(keyed.select(*key).distinct().select(*key, F.explode(distinct_gene_tokens("cell")).alias("gene")), "cells")
+    old = _significances(cells, read_table(spark, tables_dir, "clinical_sites")).withColumn("new", F.lit(False))
+    new = _significances(cells, read_table(spark, tables_dir, "clinical_release")).withColumn("new", F.lit(True))
+    pick = lambda side: F.sort_array(F.collect_set(F.when(F.col("new") == side, F.col("clnsig"))))
+    both = old.unionByName(new).groupBy(*key).agg(pick(False).alias("old_clnsig"), pick(True).alias("new_clnsig"))
+    return keyed.join(both.where("old_clnsig != new_clnsig"), key).select("call_id", "sample_id", "old_clnsig", "new_clnsig")
+
+
 def rare_clinical_variants(spark: SparkSession, tables_dir: str, max_af: float = 0.01) -> DataFrame:
     """Rows with a clinical assertion whose population frequency is absent or below `max_af`."""
     rows = variant_rows(spark, tables_dir)
     rows = A.annotate_clinvar(rows, read_table(spark, tables_dir, "clinical_sites"))
     rows = rows.filter(F.col("clinvar_clnsig") != ".")
     rows = A.annotate_gnomad(rows, read_table(spark, tables_dir, "population_sites"))
-    af_text = F.col("gnomad_af")
-    single = af_text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
-    af = F.when(single, af_text.try_cast("double"))
-    keep = (af_text == ".") | af.isNull() | (af < max_af)
-    return rows.filter(keep).select("call_id", "sample_id", "clinvar_clnsig", af.alias("af"))
+    af = _frequency(F.col("gnomad_af"))
+    return rows.filter(af.isNull() | (af < max_af)).select("call_id", "sample_id", "clinvar_clnsig", af.alias("af"))
