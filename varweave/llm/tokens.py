@@ -36,7 +36,7 @@ class IdEncoder:
     """
 
     def __init__(self, path: str):
-        self.library = Tokenizer.from_file(path)
+        self.path, self.library = path, None
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.added = [t["content"] for t in spec["added_tokens"]]
@@ -57,6 +57,7 @@ class IdEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         if self.fast is None or UNUSUAL.search(text) or any(t in text for t in self.added):
+            self.library = self.library or Tokenizer.from_file(self.path)  # slow to load, and rarely needed
             return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
         return self.fast.encode_to_numpy(text, disallowed_special=())
 
