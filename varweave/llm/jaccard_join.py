@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varweave.llm.components import components
@@ -86,7 +86,9 @@ def _cells(grams: np.ndarray, least: float) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _points(texts: DataFrame, n: int, least: float) -> DataFrame:
+def _points(texts: DataFrame, n: int) -> DataFrame:
+    """Per text: size of its set, two hashes of the set, and its counts per group."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in chunks(whole):
@@ -95,19 +97,46 @@ def _points(texts: DataFrame, n: int, least: float) -> DataFrame:
                 mixed = mix(grams)
                 sums = [np.r_[np.uint64(0), np.cumsum(x, dtype=np.uint64)] for x in (mixed, mix(mixed))]
                 keys = [pa.array((s[at[1:]] - s[at[:-1]]).view(np.int64)) for s in sums]
-                cells = [_cells(s, least).view(np.int64) if len(s) else [] for s in sets]
                 counts = [np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=BOX_GROUPS) for s in sets]
-                columns = [batch["doc_id"], pa.array(np.diff(at)), *keys, pa.array(counts, pa.list_(pa.int32())), pa.array(cells, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_grams", "key1", "key2", "point", "cells"])
+                columns = [batch["doc_id"], pa.array(np.diff(at)), *keys, pa.array(counts, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_grams", "key1", "key2", "point"])
+
+    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, n_grams long, key1 long, key2 long, point array<int>")
 
-    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, n_grams long, key1 long, key2 long, point array<int>, cells array<long>")
 
+def _meetings(texts: DataFrame, n: int, least: float) -> DataFrame:
+    """Pairs (a, b) that connect all texts with an equal group of n-grams.
+
+    Within a chunk of texts, the first one with a cell stands for the others,
+    so that a cell of very many texts is sent only once per chunk.
+    """
 
-def _search(pair: pd.DataFrame, least: float) -> pd.DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in chunks(whole):
+                grams, at = gram_sets(batch["text"], n)
+                found = [_cells(grams[a:b], least) if b > a else grams[:0] for a, b in zip(at[:-1], at[1:], strict=True)]
+                owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
+                cells, first, same = np.unique(np.concatenate(found), return_index=True, return_inverse=True)
+                stands = owner[first]
+                pairs = np.unique(np.stack([owner, stands[same]])[:, owner != stands[same]], axis=1)
+                ids = np.asarray(batch["doc_id"])
+                spread = mix(pairs[0].astype(np.uint64) ^ grams[at[pairs[0]]])  # these need no comparison, so they may go anywhere
+                columns = [np.r_[cells, spread].view(np.int64), np.r_[ids[stands], ids[pairs[0]]]]
+                other = pa.concat_arrays([pa.nulls(len(cells), pa.int64()), pa.array(ids[pairs[1]], pa.int64())])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), other], ["cell", "a", "met"])
+
+    sent = texts.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, "cell long, a long, met long")
+    first = F.min("a").over(Window.partitionBy("cell"))
+    return sent.select("a", F.coalesce("met", first).alias("b")).where("a != b")
+
+
+def _search(pair: pd.DataFrame, n: int, least: float) -> pd.DataFrame:
     """Links within one leaf, or between two: for each group of linked texts, its lowest id with each other id."""
     pair = pair.sort_values("doc_id", ignore_index=True)
     ids, sides = pair.doc_id.to_numpy(), pair.side.to_numpy()
-    sets = [np.frombuffer(x, np.uint64) for x in pair.grams]
+    grams, at = gram_sets(pa.array(pair.text), n)
+    sets = [grams[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
     sizes = np.array([len(s) for s in sets])
     points = np.array([np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=POINT_GROUPS) for s in sets], np.int32)
     root, one_leaf = np.arange(len(ids)), not sides.any()
@@ -139,19 +168,9 @@ def _links(branches: DataFrame, texts: DataFrame, n: int, least: float) -> DataF
     nodes = a.join(b, (F.col("a.branch") == F.col("b.branch")) & (F.col("a.leaf") <= F.col("b.leaf")) & near & fits)
     sides = F.when(F.col("a.leaf") == F.col("b.leaf"), F.array(F.struct(F.col("a.leaf").alias("leaf"), F.lit(0).alias("side")))).otherwise(F.array(F.struct(F.col("a.leaf").alias("leaf"), F.lit(0).alias("side")), F.struct(F.col("b.leaf").alias("leaf"), F.lit(1).alias("side"))))
     visits = nodes.select(F.col("a.branch").alias("branch"), F.col("a.leaf").alias("one"), F.col("b.leaf").alias("two"), F.inline(sides))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in chunks(whole):
-                grams, at = gram_sets(batch["text"], n)
-                found = [grams[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch["branch"], batch["leaf"], batch["doc_id"], pa.array(found, pa.binary())], ["branch", "leaf", "doc_id", "grams"])
-
-    searched = texts.select("doc_id", "text").where(may_hold(placed, "doc_id"))
-    members = searched.join(placed.select("doc_id", "branch", "leaf"), "doc_id").select("branch", "leaf", "doc_id", "text")
-    grams = members.mapInArrow(sets, "branch long, leaf long, doc_id long, grams binary")
-    visited = grams.join(visits, ["branch", "leaf"])
-    return visited.groupBy("branch", "one", "two").applyInPandas(lambda pair: _search(pair, least), "a long, b long")
+    visitors = materialize(placed.select("branch", "leaf", "doc_id").join(visits, ["branch", "leaf"]), "visitors")
+    searched = texts.select("doc_id", "text").where(may_hold(placed, "doc_id")).join(visitors, "doc_id")
+    return searched.groupBy("branch", "one", "two").applyInPandas(lambda pair: _search(pair, n, least), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 3, least: float = 0.9) -> DataFrame:
@@ -162,15 +181,12 @@ def near_duplicate_groups(docs: DataFrame, n: int = 3, least: float = 0.9) -> Da
     rows without an id.  Rows that share an id count as one text, that with
     the smallest text hash, for the search.
     """
-    points = materialize(_points(docs, n, least), "points")
+    points = materialize(_points(docs, n), "points")
     filled = points.where("n_grams > 0 and doc_id is not null")
     # one text stands for all with the same set
     same = filled.groupBy("key1", "key2", "n_grams").agg(F.min("doc_id").alias("first"))
     copies = filled.join(same, ["key1", "key2", "n_grams"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a > b")
-    cells = filled.select("doc_id", F.explode("cells").alias("cell"))
-    shared = cells.groupBy("cell").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    met = cells.join(shared, "cell").where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    branch = components(met)
+    branch = components(_meetings(docs, n, least))
     alone = filled.join(same.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     branches = alone.join(branch.withColumnsRenamed({"node": "doc_id", "component": "branch"}), "doc_id").select("branch", "doc_id", "n_grams", "point")
     groups = components(copies.unionAll(_links(branches, docs, n, least)))
