@@ -31,7 +31,7 @@ from varweave.session import materialize
 #: Coordinates of the tree's boxes, and of the finer points within a leaf.
 BOX_GROUPS, POINT_GROUPS = 16, 64
 #: N-grams of all texts in a leaf together, and texts in a leaf, about.
-LEAF_GRAMS, LEAF_TEXTS = 1_000_000, 1000
+LEAF_GRAMS, LEAF_TEXTS = 4_000_000, 2000
 _SIZE_STEP = 1.5
 
 
@@ -135,8 +135,10 @@ def _search(pair: pd.DataFrame, n: int, least: float) -> pd.DataFrame:
     """Links within one leaf, or between two: for each group of linked texts, its lowest id with each other id."""
     pair = pair.sort_values("doc_id", ignore_index=True)
     ids, sides = pair.doc_id.to_numpy(), pair.side.to_numpy()
-    grams, at = gram_sets(pa.array(pair.text), n)
-    sets = [grams[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
+    sets = []
+    for part in chunks(pa.RecordBatch.from_arrays([pa.array(pair.text, pa.string())], ["text"])):
+        grams, at = gram_sets(part["text"], n)
+        sets += [grams[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
     sizes = np.array([len(s) for s in sets])
     points = np.array([np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=POINT_GROUPS) for s in sets], np.int32)
     root, one_leaf = np.arange(len(ids)), not sides.any()
