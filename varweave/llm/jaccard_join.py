@@ -98,10 +98,11 @@ def _points(texts: DataFrame, n: int) -> DataFrame:
                 sums = [np.r_[np.uint64(0), np.cumsum(x, dtype=np.uint64)] for x in (mixed, mix(mixed))]
                 keys = [pa.array((s[at[1:]] - s[at[:-1]]).view(np.int64)) for s in sums]
                 counts = [np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=BOX_GROUPS) for s in sets]
-                columns = [batch["doc_id"], pa.array(np.diff(at)), *keys, pa.array(counts, pa.list_(pa.int32()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_grams", "key1", "key2", "point"])
+                fine = [np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=POINT_GROUPS).astype(np.int32).tobytes() for s in sets]
+                columns = [batch["doc_id"], pa.array(np.diff(at)), *keys, pa.array(counts, pa.list_(pa.int32())), pa.array(fine, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_grams", "key1", "key2", "point", "fine"])
 
-    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, n_grams long, key1 long, key2 long, point array<int>")
+    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, n_grams long, key1 long, key2 long, point array<int>, fine binary")
 
 
 def _meetings(texts: DataFrame, n: int, least: float) -> DataFrame:
@@ -157,8 +158,30 @@ def _search(pair: pd.DataFrame, n: int, least: float) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
 
 
-def _links(branches: DataFrame, texts: DataFrame, n: int, least: float) -> DataFrame:
-    """Verified links between texts of the same branch: `branches` has branch, doc_id, n_grams, point."""
+def _near_points(pair: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Connect the texts of one or two leaves whose points allow a link, as pairs with the lowest id of each group."""
+    pair = pair.sort_values(["n_grams", "doc_id"], ignore_index=True)
+    ids, sizes, sides = pair.doc_id.to_numpy(), pair.n_grams.to_numpy(), pair.side.to_numpy()
+    points = np.frombuffer(b"".join(pair.fine), np.int32).reshape(-1, POINT_GROUPS)
+    root, one_leaf = np.arange(len(ids)), not sides.any()
+    from_size = np.searchsorted(sizes, least * sizes - 1e-6)
+    for i in range(len(ids)):
+        lo = from_size[i]
+        other = lo + np.flatnonzero((root[lo:i] != root[i]) & (one_leaf | (sides[lo:i] != sides[i])))
+        near = (1 + least) * np.minimum(points[other], points[i]).sum(axis=1) >= least * (sizes[other] + sizes[i]) - 1e-6
+        if near.any():
+            joined = np.unique(np.r_[root[other[near]], root[i]])
+            root[np.isin(root, joined)] = joined[0]
+    linked = root != np.arange(len(ids))
+    return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
+
+
+def _visitors(branches: DataFrame, least: float) -> DataFrame:
+    """The texts that each search needs: leaves of a branch with themselves, and pairs of leaves whose boxes may hold a link.
+
+    `branches` has branch, doc_id, n_grams, point and fine; the result has
+    branch, one, two (the leaves), side, doc_id, n_grams and fine.
+    """
     size = branches.groupBy("branch").agg(F.ceil(F.greatest(F.sum("n_grams") / LEAF_GRAMS, F.count("*") / LEAF_TEXTS)).alias("leaves"), F.count("*").alias("texts")).where("texts > 1")
     placed = materialize(branches.join(size, "branch").withColumn("leaf", F.pmod(F.xxhash64("doc_id"), "leaves")).drop("leaves", "texts"), "leaves")
     corners = [f(F.col("point")[i]).alias(f"{name}{i}") for name, f in (("least", F.min), ("most", F.max)) for i in range(BOX_GROUPS)]
@@ -170,9 +193,22 @@ def _links(branches: DataFrame, texts: DataFrame, n: int, least: float) -> DataF
     nodes = a.join(b, (F.col("a.branch") == F.col("b.branch")) & (F.col("a.leaf") <= F.col("b.leaf")) & near & fits)
     sides = F.when(F.col("a.leaf") == F.col("b.leaf"), F.array(F.struct(F.col("a.leaf").alias("leaf"), F.lit(0).alias("side")))).otherwise(F.array(F.struct(F.col("a.leaf").alias("leaf"), F.lit(0).alias("side")), F.struct(F.col("b.leaf").alias("leaf"), F.lit(1).alias("side"))))
     visits = nodes.select(F.col("a.branch").alias("branch"), F.col("a.leaf").alias("one"), F.col("b.leaf").alias("two"), F.inline(sides))
-    visitors = materialize(placed.select("branch", "leaf", "doc_id").join(visits, ["branch", "leaf"]), "visitors")
-    searched = texts.select("doc_id", "text").where(may_hold(placed, "doc_id")).join(visitors, "doc_id")
-    return searched.groupBy("branch", "one", "two").applyInPandas(lambda pair: _search(pair, n, least), "a long, b long")
+    return placed.select("branch", "leaf", "doc_id", "n_grams", "fine").join(visits, ["branch", "leaf"]).drop("leaf")
+
+
+def _links(branches: DataFrame, texts: DataFrame, n: int, least: float) -> DataFrame:
+    """Verified links between texts of the same branch.
+
+    Texts that share a long passage may be in one branch and yet far apart, so
+    the points alone first split the branches; only what stays together is
+    searched with its texts.
+    """
+    search = ["branch", "one", "two"]
+    close = _visitors(branches, least).groupBy(*search).applyInPandas(lambda pair: _near_points(pair, least), "a long, b long")
+    split = branches.drop("branch").join(components(close).withColumnsRenamed({"node": "doc_id", "component": "branch"}), "doc_id")
+    visitors = materialize(_visitors(split, least).select(*search, "side", "doc_id"), "visitors")
+    searched = texts.select("doc_id", "text").where(may_hold(visitors, "doc_id")).join(visitors, "doc_id")
+    return searched.groupBy(*search).applyInPandas(lambda pair: _search(pair, n, least), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 3, least: float = 0.9) -> DataFrame:
@@ -190,7 +226,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 3, least: float = 0.9) -> Da
     copies = filled.join(same, ["key1", "key2", "n_grams"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a > b")
     branch = components(_meetings(docs, n, least))
     alone = filled.join(same.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    branches = alone.join(branch.withColumnsRenamed({"node": "doc_id", "component": "branch"}), "doc_id").select("branch", "doc_id", "n_grams", "point")
+    branches = alone.join(branch.withColumnsRenamed({"node": "doc_id", "component": "branch"}), "doc_id").select("branch", "doc_id", "n_grams", "point", "fine")
     groups = components(copies.unionAll(_links(branches, docs, n, least)))
     found = points.select("doc_id", "n_grams").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return found.select("doc_id", "n_grams", F.coalesce("component", "doc_id").alias("component_id"))
