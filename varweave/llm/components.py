@@ -8,32 +8,38 @@ from pyspark.sql import functions as F
 from varweave.session import materialize
 
 
-def _lowest(edges: DataFrame, both_ways: bool) -> DataFrame:
-    """Link each node's neighbours (the larger ones, or the smaller ones and itself) to its lowest neighbour."""
-    if both_ways:
-        edges = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lowest = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("low"))
-    joined = edges.join(lowest, F.col("a") == F.col("node"))
-    if both_ways:
-        moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    else:
-        moved = joined.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
-    return moved.where("a > b").distinct()
+def _followed(edges: DataFrame, turn: int) -> DataFrame:
+    """(node, next): each node with the first of itself and its neighbours, by id or, every other turn, by a random order.
+
+    By id, stars around a low id close at once; the random order halves long chains, whatever their ids.
+    """
+    both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    order = (lambda name: F.xxhash64(name, F.lit(turn))) if turn % 2 else F.col
+    nearest = both.groupBy(F.col("a").alias("node")).agg(F.min_by("b", order("b")).alias("next"))
+    return nearest.select("node", F.when(order("next") < order("node"), F.col("next")).otherwise(F.col("node")).alias("next"))
 
 
 def components(edges: DataFrame) -> DataFrame:
     """(node, component): each node of the edges (a, b) with the smallest node that it can reach.
 
-    Alternates between linking larger and smaller neighbours to the lowest one
-    until only stars are left; the number of rounds grows with the logarithm
-    of the graph's size.  Each round is written to the shared folder, and only
-    a count and a checksum of it reach Spark's driver.
+    Each turn merges nodes with a neighbour and keeps the edges between merged
+    nodes, until none is left; the number of turns grows with the logarithm of
+    the graph's size.  Turns are written to the shared folder, and only the
+    question whether edges are left reaches Spark's driver.
     """
     edges = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "edges")
-    seen = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(edges.select("b", "b").distinct())
-        seen = state
-        edges = materialize(_lowest(_lowest(edges, True), False), "edges")
+    found, turn = None, 0
+    while found is None or not edges.isEmpty():
+        followed = materialize(_followed(edges, turn), "followed")
+        ends = [followed.select(F.col("node").alias(x), F.col("next").alias(f"next_{x}")) for x in ("a", "b")]
+        moved = edges.join(ends[0], "a").join(ends[1], "b").select(F.greatest("next_a", "next_b").alias("a"), F.least("next_a", "next_b").alias("b"))
+        edges = materialize(moved.where("a > b").distinct(), "edges")
+        if found is None:
+            found = followed
+        else:
+            later = followed.select(F.col("node").alias("next"), F.col("next").alias("after"))
+            found = found.join(later, "next", "left").select("node", F.coalesce("after", "next").alias("next"))
+        turn += 1
+    found = materialize(found, "merged") if turn > 1 else found
+    lowest = found.groupBy("next").agg(F.min("node").alias("component"))
+    return found.join(lowest, "next").select("node", "component")

@@ -6,9 +6,10 @@ bounds their overlap for points and, with the corners of their boxes, for whole
 tree nodes.  Pairs that the bound lets through are verified on the sets.
 
 The tree's branches follow from the same grouping.  Texts that link differ in
-at most d n-grams; with more than d groups, some group holds the very same
-n-grams in both.  A branch is what such equal groups connect; it is cut into
-leaves of bounded size, so that no task gets a whole branch.  Texts with equal
+at most d n-grams; with more than d groups, some groups hold the very same
+n-grams in both, and one of them is among each text's rarest.  A branch is what
+such rare equal groups connect; it is cut into leaves of bounded size, so that
+no task gets a whole branch.  Texts with equal
 sets are linked at once and take part in the search only once.
 """
 
@@ -56,34 +57,41 @@ def gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[new], np.searchsorted(text[new], np.arange(len(counts) + 1))
 
 
-def _levels(size: int, least: float) -> list[tuple[int, int]]:
-    """(level, groups) at which a set of this size meets every set that may link with it.
+def _levels(size: int, least: float) -> list[tuple[int, int, int]]:
+    """(level, groups, groups to meet in) at which a set of this size meets every set that may link with it.
 
     Sets meet at the level of the larger one, so a set also takes part in the
-    next level if a partner may be there.  Two more groups than needed let all
-    but very small sets meet in a group that isn't empty.
+    next level if a partner may be there.  Linked sets of a level differ in at
+    most d n-grams and so in at most d groups.  Of more than d groups each, put
+    in one order for all sets, they share one of the first d + 1 even if
+    as many others as there are spare groups are left out.
     """
     found = []
     for level in {int(math.log(s, _SIZE_STEP)) for s in (size, size / least)}:
-        largest = _SIZE_STEP ** (level + 1)
-        found.append((level, int(2 * largest * (1 - least) / (1 + least)) + 3))
+        differ = int(2 * _SIZE_STEP ** (level + 1) * (1 - least) / (1 + least) + 1e-6)
+        found.append((level, differ + differ // 4 + 3, differ + 1))
     return found
 
 
-def _cells(grams: np.ndarray, least: float) -> np.ndarray:
-    """Hashes of (level, group, the set's n-grams in that group)."""
+def _cells(grams: np.ndarray, least: float) -> list[tuple[int, int, np.ndarray]]:
+    """Per level: the level, how many of the commonest cells to leave out, and the cells.
+
+    A cell is a hash of (level, group, the set's n-grams in that group).  Empty
+    groups count as the commonest cells; they take part only where a set has too few others.
+    """
     # sets this small link only if they are equal
     if len(grams) < least / (1 - least) - 1e-9:
-        return mix(grams).sum(keepdims=True, dtype=np.uint64)
+        return []
     found = []
-    for level, groups in _levels(len(grams), least):
+    for level, groups, needed in _levels(len(grams), least):
         group = ((grams >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
         first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
-        content = np.add.reduceat(mix(grams), first)
-        found.append(mix(content ^ mix(group[first] + np.uint64(level << 32))))
-        if groups - len(first) > 2:  # the equal groups may all be empty ones
-            found.append(np.array([level], np.uint64))
-    return np.concatenate(found)
+        content, filled = np.add.reduceat(mix(grams), first), group[first]
+        if len(filled) < needed:
+            empty = np.setdiff1d(np.arange(groups, dtype=np.uint64), filled)[: needed - len(filled)]
+            content, filled = np.r_[content, np.zeros(len(empty), np.uint64)], np.r_[filled, empty]
+        found.append((level, len(filled) - needed, mix(content ^ mix(filled + np.uint64((level + 1) << 32)))))
+    return found
 
 
 def _points(texts: DataFrame, n: int) -> DataFrame:
@@ -98,38 +106,47 @@ def _points(texts: DataFrame, n: int) -> DataFrame:
                 sums = [np.r_[np.uint64(0), np.cumsum(x, dtype=np.uint64)] for x in (mixed, mix(mixed))]
                 keys = [pa.array((s[at[1:]] - s[at[:-1]]).view(np.int64)) for s in sums]
                 counts = [np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=BOX_GROUPS) for s in sets]
-                fine = [np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=POINT_GROUPS).astype(np.int32).tobytes() for s in sets]
-                columns = [batch["doc_id"], pa.array(np.diff(at)), *keys, pa.array(counts, pa.list_(pa.int32())), pa.array(fine, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_grams", "key1", "key2", "point", "fine"])
+                columns = [batch["doc_id"], pa.array(np.diff(at)), *keys, pa.array(counts, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_grams", "key1", "key2", "point"])
 
-    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, n_grams long, key1 long, key2 long, point array<int>, fine binary")
+    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, n_grams long, key1 long, key2 long, point array<int>")
 
 
-def _meetings(texts: DataFrame, n: int, least: float) -> DataFrame:
-    """Pairs (a, b) that connect all texts with an equal group of n-grams.
-
-    Within a chunk of texts, the first one with a cell stands for the others,
-    so that a cell of very many texts is sent only once per chunk.
-    """
+def _all_cells(texts: DataFrame, n: int, least: float) -> DataFrame:
+    """(doc_id, level, spare, cell) of all texts; of equal sets in a chunk of texts, only that with the lowest id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in chunks(whole):
                 grams, at = gram_sets(batch["text"], n)
-                found = [_cells(grams[a:b], least) if b > a else grams[:0] for a, b in zip(at[:-1], at[1:], strict=True)]
-                owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
-                cells, first, same = np.unique(np.concatenate(found), return_index=True, return_inverse=True)
-                stands = owner[first]
-                pairs = np.unique(np.stack([owner, stands[same]])[:, owner != stands[same]], axis=1)
-                ids = np.asarray(batch["doc_id"])
-                spread = mix(pairs[0].astype(np.uint64) ^ grams[at[pairs[0]]])  # these need no comparison, so they may go anywhere
-                columns = [np.r_[cells, spread].view(np.int64), np.r_[ids[stands], ids[pairs[0]]]]
-                other = pa.concat_arrays([pa.nulls(len(cells), pa.int64()), pa.array(ids[pairs[1]], pa.int64())])
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), other], ["cell", "a", "met"])
-
-    sent = texts.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, "cell long, a long, met long")
-    first = F.min("a").over(Window.partitionBy("cell"))
-    return sent.select("a", F.coalesce("met", first).alias("b")).where("a != b")
+                ids, seen, rows = np.asarray(batch["doc_id"]), set(), []
+                for i in np.argsort(ids, kind="stable"):
+                    grams_i = grams[at[i] : at[i + 1]]
+                    if len(grams_i) and (key := grams_i.tobytes()) not in seen:
+                        seen.add(key)
+                        rows += [(ids[i], *cells) for cells in _cells(grams_i, least)]
+                if rows:
+                    doc, level, spare, cells = zip(*rows, strict=True)
+                    sizes = [len(x) for x in cells]
+                    columns = [np.repeat(np.array(x, kind), sizes) for x, kind in ((doc, np.int64), (level, np.int32), (spare, np.int32))]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(np.concatenate(cells).view(np.int64))], ["doc_id", "level", "spare", "cell"])
+
+    return texts.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, "doc_id long, level int, spare int, cell long")
+
+
+def _meetings(texts: DataFrame, n: int, least: float) -> DataFrame:
+    """Pairs (a, b) that connect all texts which may link.
+
+    Texts meet in their rarest cells only: a passage that very many texts share
+    fills common cells, which are left out unless most of the text is common.
+    """
+    cells = _all_cells(texts, n, least)
+    common = materialize(cells.groupBy("cell").agg(F.count("*").alias("texts")).where("texts > 1"), "cells")
+    shared = cells.where(may_hold(common, "cell")).join(common, "cell")
+    rarest_last = Window.partitionBy("doc_id", "level").orderBy(F.desc("texts"), "cell")
+    met = materialize(shared.withColumn("place", F.row_number().over(rarest_last)).where("place > spare").select("doc_id", "cell"), "met")
+    first = met.groupBy("cell").agg(F.min("doc_id").alias("b"), F.count("*").alias("texts")).where("texts > 1")
+    return met.join(first, "cell").select(F.col("doc_id").alias("a"), "b").where("a != b")
 
 
 def _search(pair: pd.DataFrame, n: int, least: float) -> pd.DataFrame:
@@ -158,29 +175,11 @@ def _search(pair: pd.DataFrame, n: int, least: float) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
 
 
-def _near_points(pair: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Connect the texts of one or two leaves whose points allow a link, as pairs with the lowest id of each group."""
-    pair = pair.sort_values(["n_grams", "doc_id"], ignore_index=True)
-    ids, sizes, sides = pair.doc_id.to_numpy(), pair.n_grams.to_numpy(), pair.side.to_numpy()
-    points = np.frombuffer(b"".join(pair.fine), np.int32).reshape(-1, POINT_GROUPS)
-    root, one_leaf = np.arange(len(ids)), not sides.any()
-    from_size = np.searchsorted(sizes, least * sizes - 1e-6)
-    for i in range(len(ids)):
-        lo = from_size[i]
-        other = lo + np.flatnonzero((root[lo:i] != root[i]) & (one_leaf | (sides[lo:i] != sides[i])))
-        near = (1 + least) * np.minimum(points[other], points[i]).sum(axis=1) >= least * (sizes[other] + sizes[i]) - 1e-6
-        if near.any():
-            joined = np.unique(np.r_[root[other[near]], root[i]])
-            root[np.isin(root, joined)] = joined[0]
-    linked = root != np.arange(len(ids))
-    return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
-
-
 def _visitors(branches: DataFrame, least: float) -> DataFrame:
     """The texts that each search needs: leaves of a branch with themselves, and pairs of leaves whose boxes may hold a link.
 
-    `branches` has branch, doc_id, n_grams, point and fine; the result has
-    branch, one, two (the leaves), side, doc_id, n_grams and fine.
+    `branches` has branch, doc_id, n_grams and point; the result has branch,
+    one, two (the leaves), side and doc_id.
     """
     size = branches.groupBy("branch").agg(F.ceil(F.greatest(F.sum("n_grams") / LEAF_GRAMS, F.count("*") / LEAF_TEXTS)).alias("leaves"), F.count("*").alias("texts")).where("texts > 1")
     placed = materialize(branches.join(size, "branch").withColumn("leaf", F.pmod(F.xxhash64("doc_id"), "leaves")).drop("leaves", "texts"), "leaves")
@@ -193,22 +192,14 @@ def _visitors(branches: DataFrame, least: float) -> DataFrame:
     nodes = a.join(b, (F.col("a.branch") == F.col("b.branch")) & (F.col("a.leaf") <= F.col("b.leaf")) & near & fits)
     sides = F.when(F.col("a.leaf") == F.col("b.leaf"), F.array(F.struct(F.col("a.leaf").alias("leaf"), F.lit(0).alias("side")))).otherwise(F.array(F.struct(F.col("a.leaf").alias("leaf"), F.lit(0).alias("side")), F.struct(F.col("b.leaf").alias("leaf"), F.lit(1).alias("side"))))
     visits = nodes.select(F.col("a.branch").alias("branch"), F.col("a.leaf").alias("one"), F.col("b.leaf").alias("two"), F.inline(sides))
-    return placed.select("branch", "leaf", "doc_id", "n_grams", "fine").join(visits, ["branch", "leaf"]).drop("leaf")
+    return placed.select("branch", "leaf", "doc_id").join(visits, ["branch", "leaf"]).drop("leaf")
 
 
 def _links(branches: DataFrame, texts: DataFrame, n: int, least: float) -> DataFrame:
-    """Verified links between texts of the same branch.
-
-    Texts that share a long passage may be in one branch and yet far apart, so
-    the points alone first split the branches; only what stays together is
-    searched with its texts.
-    """
-    search = ["branch", "one", "two"]
-    close = _visitors(branches, least).groupBy(*search).applyInPandas(lambda pair: _near_points(pair, least), "a long, b long")
-    split = branches.drop("branch").join(components(close).withColumnsRenamed({"node": "doc_id", "component": "branch"}), "doc_id")
-    visitors = materialize(_visitors(split, least).select(*search, "side", "doc_id"), "visitors")
+    """Verified links between texts of the same branch."""
+    visitors = materialize(_visitors(branches, least), "visitors")
     searched = texts.select("doc_id", "text").where(may_hold(visitors, "doc_id")).join(visitors, "doc_id")
-    return searched.groupBy(*search).applyInPandas(lambda pair: _search(pair, n, least), "a long, b long")
+    return searched.groupBy("branch", "one", "two").applyInPandas(lambda pair: _search(pair, n, least), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 3, least: float = 0.9) -> DataFrame:
@@ -226,7 +217,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 3, least: float = 0.9) -> Da
     copies = filled.join(same, ["key1", "key2", "n_grams"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a > b")
     branch = components(_meetings(docs, n, least))
     alone = filled.join(same.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    branches = alone.join(branch.withColumnsRenamed({"node": "doc_id", "component": "branch"}), "doc_id").select("branch", "doc_id", "n_grams", "point", "fine")
+    branches = alone.join(branch.withColumnsRenamed({"node": "doc_id", "component": "branch"}), "doc_id").select("branch", "doc_id", "n_grams", "point")
     groups = components(copies.unionAll(_links(branches, docs, n, least)))
     found = points.select("doc_id", "n_grams").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return found.select("doc_id", "n_grams", F.coalesce("component", "doc_id").alias("component_id"))
