@@ -16,7 +16,7 @@ sets are linked at once and take part in the search only once.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varweave.llm.components import components
-from varweave.llm.membership import may_hold
+from varweave.llm.membership import may_hold, may_hold_hash
 from varweave.llm.wordhash import Words, chunks, mix
 from varweave.session import materialize
 
@@ -33,6 +33,8 @@ from varweave.session import materialize
 BOX_GROUPS, POINT_GROUPS = 16, 64
 #: N-grams of all texts in a leaf together, and texts in a leaf, about.
 LEAF_GRAMS, LEAF_TEXTS = 4_000_000, 2000
+#: Bytes of text hashed at once; a worker needs about fifty times as much memory.
+HASHED_BYTES = 1 << 20
 _SIZE_STEP = 1.5
 
 
@@ -99,7 +101,7 @@ def _points(texts: DataFrame, n: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in chunks(whole):
+            for batch in chunks(whole, max_bytes=HASHED_BYTES):
                 grams, at = gram_sets(batch["text"], n)
                 sets = [grams[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
                 mixed = mix(grams)
@@ -112,19 +114,22 @@ def _points(texts: DataFrame, n: int) -> DataFrame:
     return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, n_grams long, key1 long, key2 long, point array<int>")
 
 
-def _all_cells(texts: DataFrame, n: int, least: float) -> DataFrame:
-    """(doc_id, level, spare, cell) of all texts; of equal sets in a chunk of texts, only that with the lowest id."""
+def _all_cells(texts: DataFrame, n: int, least: float, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """(doc_id, level, spare, cell) of all texts; of equal sets in a chunk of texts, only that with the lowest id.
+
+    With `wanted`, only the cells for which it is true.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in chunks(whole):
+            for batch in chunks(whole, max_bytes=HASHED_BYTES):
                 grams, at = gram_sets(batch["text"], n)
                 ids, seen, rows = np.asarray(batch["doc_id"]), set(), []
                 for i in np.argsort(ids, kind="stable"):
                     grams_i = grams[at[i] : at[i + 1]]
                     if len(grams_i) and (key := grams_i.tobytes()) not in seen:
                         seen.add(key)
-                        rows += [(ids[i], *cells) for cells in _cells(grams_i, least)]
+                        rows += [(ids[i], level, spare, cells if wanted is None else cells[wanted(cells)]) for level, spare, cells in _cells(grams_i, least)]
                 if rows:
                     doc, level, spare, cells = zip(*rows, strict=True)
                     sizes = [len(x) for x in cells]
@@ -142,7 +147,7 @@ def _meetings(texts: DataFrame, n: int, least: float) -> DataFrame:
     """
     cells = _all_cells(texts, n, least)
     common = materialize(cells.groupBy("cell").agg(F.count("*").alias("texts")).where("texts > 1"), "cells")
-    shared = cells.where(may_hold(common, "cell")).join(common, "cell")
+    shared = _all_cells(texts, n, least, may_hold_hash(common, "cell")).join(common, "cell")
     rarest_last = Window.partitionBy("doc_id", "level").orderBy(F.desc("texts"), "cell")
     met = materialize(shared.withColumn("place", F.row_number().over(rarest_last)).where("place > spare").select("doc_id", "cell"), "met")
     first = met.groupBy("cell").agg(F.min("doc_id").alias("b"), F.count("*").alias("texts")).where("texts > 1")
@@ -154,7 +159,7 @@ def _search(pair: pd.DataFrame, n: int, least: float) -> pd.DataFrame:
     pair = pair.sort_values("doc_id", ignore_index=True)
     ids, sides = pair.doc_id.to_numpy(), pair.side.to_numpy()
     sets = []
-    for part in chunks(pa.RecordBatch.from_arrays([pa.array(pair.text, pa.string())], ["text"])):
+    for part in chunks(pa.RecordBatch.from_arrays([pa.array(pair.text, pa.string())], ["text"]), max_bytes=HASHED_BYTES):
         grams, at = gram_sets(part["text"], n)
         sets += [grams[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
     sizes = np.array([len(s) for s in sets])
