@@ -15,6 +15,7 @@ from varweave.functions.text import strip
 from varweave.operators import annotate as A
 from varweave.operators import genome as G
 from varweave.operators import sites as S
+from varweave.operators.left_align import left_align
 from varweave.operators.ordering import number_rows
 from varweave.plans.annotation import variant_rows
 from varweave.session import materialize, output_path
@@ -129,3 +130,8 @@ def restyle_sites_for_genome(spark: SparkSession, tables_dir: str, out_dir: str
 def reference_mismatch_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variant rows whose REF differs from the reference genome, with the genome's bases."""
     return G.reference_mismatches(variant_rows(spark, tables_dir), read_table(spark, tables_dir, "genome_tiles"))
+
+
+def left_align_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct variant key with its shortest, leftmost spelling, so that indels written differently meet the same records."""
+    return left_align(A.candidate_keys(variant_rows(spark, tables_dir)), read_table(spark, tables_dir, "genome_tiles"))
