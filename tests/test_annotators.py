@@ -1,5 +1,7 @@
 """Hand-worked cases of the annotators on small tables built here (gene symbols and records are made up)."""
 
+from pyspark.sql import functions as F
+
 from varweave.operators import annotate as A
 from varweave.sources.variants import with_variant_keys
 
@@ -49,3 +51,20 @@ def test_panel_labels_per_token_and_relevance(spark):
     kept = {r["call_id"] for r in A.filter_clinically_relevant(A.annotate_panels(rows(spark, ["GX;GB", "ga", " . ", "gc", "GX"]), panels)).collect()}
     # row 0's incidentalome label is '.; .', which counts as relevant; a lone miss ('.') does not
     assert kept == {0, 1}
+
+
+def test_blank_gene_cells_are_spread(spark):
+    """Rows without a gene keep their place in the result and do not share one join partition."""
+    rows = spark.range(400).selectExpr("if(id % 10 = 0, 'GA', if(id % 2 = 0, '.', null)) _cell", "'1' _chrom", "id _pos", "'A' _ref", "'C' _alt")
+    panels = spark.createDataFrame([(1, "Mendeliome", "GA", "AR", "3")], "entry_id long, panel string, gene_symbol string, model_of_inheritance string, gel_status string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = A.annotate_panels(rows, panels)
+        sizes = found.where("_cell is null or _cell = '.'").groupBy(F.spark_partition_id()).count().collect()
+        assert found.count() == 400 and found.where("mendeliome != '.'").count() == 40
+        assert len(sizes) > 4 and max(r["count"] for r in sizes) < 180
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -80,10 +80,15 @@ def restrict_to_candidates(resource: DataFrame, keys: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- panels
 
 
+def _names_gene() -> F.Column:
+    """Whether a row's gene cell holds anything but blanks or '.'."""
+    s = strip("_cell")
+    return F.col("_cell").isNotNull() & (s != "") & (s != ".")
+
+
 def panel_labels_by_cell(rows: DataFrame, panels: DataFrame) -> DataFrame:
     """One row per distinct non-blank gene cell with its three joined labels and evidence."""
-    s = strip("_cell")
-    cells = rows.select("_cell").filter(F.col("_cell").isNotNull() & (s != "") & (s != ".")).distinct()
+    cells = rows.select("_cell").filter(_names_gene()).distinct()
     tokens = cells.select("_cell", F.posexplode(gene_tokens("_cell")).alias("_i", "_token"))
     labels = R.panel_labels_by_gene(panels).withColumnRenamed("gene", "_token")
     hit = join_small(tokens, labels, "_token", "left")
@@ -97,12 +102,21 @@ def panel_labels_by_cell(rows: DataFrame, panels: DataFrame) -> DataFrame:
     return out.select("_cell", *PANEL_COLUMNS, *[first_parenthesised(c).alias(e) for c, e in zip(PANEL_COLUMNS, EVIDENCE_COLUMNS)])
 
 
+def with_panel_labels(rows: DataFrame, panels: DataFrame) -> DataFrame:
+    """Rows with the labels and evidence of their gene cell, null for blank cells.
+
+    Blank cells match nothing, so a second join column spreads them by their
+    variant key; by the cell alone they would all meet in one task.
+    """
+    by_cell = panel_labels_by_cell(rows, panels).withColumn("_spread", F.xxhash64("_cell"))
+    spread = F.when(_names_gene(), F.xxhash64("_cell")).otherwise(F.xxhash64(*WORK_KEY))
+    return rows.withColumn("_spread", spread).join(by_cell, ["_cell", "_spread"], "left").drop("_spread")
+
+
 def annotate_panels(rows: DataFrame, panels: DataFrame) -> DataFrame:
     """Add mendeliome, incidentalome, paediatric labels and their evidence; '.' for blank cells."""
     rows = _replace(rows, PANEL_COLUMNS + EVIDENCE_COLUMNS)
-    by_cell = panel_labels_by_cell(rows, panels)
-    out = rows.join(by_cell, "_cell", "left")
-    return out.select(
+    return with_panel_labels(rows, panels).select(
         *rows.columns, *[F.coalesce(F.col(c), F.lit(".")).alias(c) for c in PANEL_COLUMNS + EVIDENCE_COLUMNS]
     )
 
@@ -158,10 +172,9 @@ def annotate_alphamissense(rows: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _clinvar_cells(rows: DataFrame) -> DataFrame:
-    s = strip("_cell")
     return (
         rows.select("_cell", *WORK_KEY)
-        .filter(F.col("_cell").isNotNull() & (s != ".") & (s != ""))
+        .filter(_names_gene())
         .filter(F.col("_chrom").isNotNull() & F.col("_pos").isNotNull() & F.col("_ref").isNotNull() & F.col("_alt").isNotNull())
         .distinct()
     )

@@ -58,7 +58,7 @@ def annotate(
     combos = materialize(rows.select(*COMBO).distinct())
     table = combos
     if "panels" not in skip and panels is not None:
-        table = table.join(A.panel_labels_by_cell(combos, panels), "_cell", "left")
+        table = A.with_panel_labels(table, panels)
     if "revel" not in skip and missense is not None:
         table = table.join(A._as_work_key(A.revel_hits(combos, missense)), A.WORK_KEY, "left")
     if "alphamissense" not in skip and am is not None:
