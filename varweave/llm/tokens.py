@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -62,6 +63,12 @@ class IdEncoder:
         return self.fast.encode_to_numpy(text, disallowed_special=())
 
 
+@functools.cache
+def kept_encoder(path: str) -> IdEncoder:
+    """The encoder of a file, loaded once and kept for the later tasks of the same Python worker."""
+    return IdEncoder(path)
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Ids of each text (null: empty) with `end_id` after them, in the order in which the tasks read the rows.
 
@@ -71,7 +78,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, at = IdEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, at = kept_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for whole in batches:
             for batch in chunks(whole):
                 ids = [np.r_[encoder.encode(t or ""), end_id].astype("<u4").tobytes() for t in batch["text"].to_pylist()]
