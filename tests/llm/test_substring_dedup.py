@@ -35,3 +35,9 @@ def test_same_words_go_as_in_a_plain_search(odd_docs, length):
 
 def test_empty_table(odd_docs):
     assert remove_repeats(odd_docs.limit(0)).count() == 0
+
+
+def test_different_windows_with_alike_hashes_stay(spark):
+    # words made up so that the two windows' hashes agree in 40 of their 64 bits
+    one, two = (spark.createDataFrame([(i, f"green brown grey red blue w{n}")], "doc_id long, text string") for i, n in enumerate((223486, 2715895)))
+    assert [r.n_removed for r in remove_repeats(one.unionAll(two), 6).collect()] == [0, 0]

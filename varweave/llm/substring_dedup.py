@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from varweave.llm.wordhash import Words, chunks, mix
 
 SEED_WORDS = 5
-_HASH_BYTES = 5  # of each window's hash; only compared among windows with the same 64-bit anchor
+_HASH_BYTES = 8  # of each window's hash: all, as a common anchor can stand in very many different windows
 
 
 def _segments(texts: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -66,7 +66,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
                 runs = np.cumsum(count) - count
                 masks = np.add.reduceat(np.where(known, 1 << (at - np.repeat(first, count)), 0), runs)
                 send = masks != (1 << count) - 1
-                tail = windows[at].view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].tobytes()
+                tail = windows[at].tobytes()
                 codes = [tail[_HASH_BYTES * a : _HASH_BYTES * (a + n)] if s else None for a, n, s in zip(runs, count, send, strict=True)]
                 text = texts.text_of(first)
                 # a run that needs no comparison gets a key of its own, so that these don't meet in one task
