@@ -56,10 +56,11 @@ def test_banded_alignment_is_the_edit_distance():
 def test_quotes_from_any_place_and_replaced_words_are_found(spark):
     rng = random.Random(6)
     words = lambda n: " ".join("".join(rng.choice("aeioumnrst") for _ in range(rng.randint(2, 8))) for _ in range(n))
-    items = [(0, words(90)[:400]), (1, words(20)[:81])]
+    items = [(0, words(90)[:400]), (1, words(20)[:81]), (2, words(12)[:45]), (3, words(12)[:61])]
     other_word = lambda text, at: text[:at] + "zzzzzzz" + text[at + 7 :]
-    quotes = [(0, items[0][1][80:230]), (0, items[0][1][33:133]), (0, other_word(items[0][1][211:330], 50)), (1, other_word(items[1][1], 37))]
+    edited = lambda text, *places: "".join("z" if i in places else c for i, c in enumerate(text))
+    quotes = [(0, items[0][1][80:230]), (0, items[0][1][33:133]), (0, other_word(items[0][1][211:330], 50)), (1, other_word(items[1][1], 37)), (2, edited(items[2][1], 15, 30)), (3, edited(items[3][1], 15, 30, 45))]
     docs = spark.createDataFrame([(i, f"{words(40)} {t} {words(40)}") for i, (_, t) in enumerate(quotes)], "doc_id long, text string")
     found = {(r.doc_id, r.item_id): r.edits for r in find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
     assert found.keys() == {(i, item) for i, (item, _) in enumerate(quotes)}
-    assert [found[i, item] for i, (item, _) in enumerate(quotes)] == [0, 0, 7, 7]
+    assert [found[i, item] for i, (item, _) in enumerate(quotes)] == [0, 0, 7, 7, 2, 3]

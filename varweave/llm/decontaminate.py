@@ -45,7 +45,7 @@ def plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def run_length(size: int) -> int:
     """Length of the runs by which passages of a size are found: short enough that some stay whole in an edited one."""
-    return 12
+    return 12 if size >= 80 else 8
 
 
 def runs(data: np.ndarray, q: int) -> np.ndarray:
@@ -97,7 +97,7 @@ class Passages:
         self.q = np.array([run_length(n) for n in self.sizes], np.int64)
         single = (EDIT_RATE * self.sizes).astype(np.int64)
         self.budgets = single + WORD
-        self.needed = np.maximum(1, self.sizes + 2 - WORD - self.q * (single + 2))
+        self.needed = self.sizes + 2 - WORD - self.q * (single + 2)
         found = [runs(t, int(q)) for t, q in zip(self.texts, self.q, strict=True)]
         codes = np.concatenate([*found, np.zeros(0, np.uint64)])
         item = np.repeat(np.arange(len(found)), [len(f) for f in found])
