@@ -28,3 +28,16 @@ def test_wrappers_hold_repeated_and_optional_parts():
     assert fold(["ul", "li", "#", "li", "#", "li", "#", "/ul"]) == ["ul", ("+", "li", "#"), "/ul"]
     one, two = ([(x, False) for x in page_stream(p)] for p in ("<div><p>a<p>b</div>", "<div><p>a</div><hr>"))
     assert align(one, two) == [("div", False), (("+", "p", "#"), False), ("/div", False), ("hr", True)]
+
+
+def test_template_texts_are_told_from_content_without_marks(spark):
+    page = '<body><div class="topbar">Welcome to our pages</div><ul class="links"><li>Home<li>Shop<li>Help</ul><div class="x1"><p>Story {0}.</p>{1}</div><div class="end">All rights reserved</div></body>'
+    pages = [(i, "http://a.org/", page.format(i, "<p>More.</p>" * (i % 3))) for i in range(6)]
+    pages += [(10, "http://b.org/", "<body><div>Top</div><article>One</article></body>"), (11, "http://b.org/", "<body><div>Top</div><main>Two</main></body>")]
+    # copies of a page don't make its texts the template's
+    pages += [(20 + i, "http://c.org/", "<p>Same</p><div>text</div>") for i in range(3)] + [(30, "http://c.org/", "<p>Other</p>")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
+    found = {r.page_id: r.text for r in extract_main_text(table).collect()}
+    assert [found[i] for i in range(6)] == [f"Story {i}." + " More." * (i % 3) for i in range(6)]
+    assert (found[10], found[11]) == ("One", "Two")
+    assert [found[i] for i in (20, 21, 22, 30)] == ["Same text"] * 3 + ["Other"]
