@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from varweave.llm import quality
 from varweave.llm.quality import dual_coordinate_descent, fit_quality
 
 
@@ -38,3 +39,12 @@ def test_descent_reaches_the_optimum():
     w = dual_coordinate_descent([np.arange(3)] * 60, list(x), signs, np.ones(60), 3, passes=2000)
     loss = lambda w: w @ w / 2 + np.maximum(0, 1 - signs * (x @ w)).sum()
     assert all(loss(w) <= loss(w + d) + 1e-3 for d in rng.normal(scale=0.05, size=(300, 3)))
+
+
+def test_copies_of_a_text_leave_room_for_others(spark, monkeypatch):
+    fitted = []
+    fit = quality.dual_coordinate_descent
+    monkeypatch.setattr(quality, "dual_coordinate_descent", lambda rows, *rest: fitted.extend(rows) or fit(rows, *rest))
+    texts = [(f"{word} {i} {'abcdefghijkl'[i] * 3}", label) for label, word in enumerate(("bad", "good")) for i in range(12)]
+    quality.fit_quality(spark.createDataFrame(texts * 40, "text string, label int"), max_fit_rows=10)
+    assert len(fitted) == len({r.tobytes() for r in fitted}) == 20

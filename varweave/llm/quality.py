@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from varweave.llm.wordhash import Words, chunks, raw_bytes
@@ -127,8 +127,8 @@ def fit_quality(labelled: DataFrame, max_fit_rows: int = 3000, cost: float = 1.0
     """Fit on `labelled` (text, label 0 or 1; rows with another label are left out).
 
     Log-count ratios cover every labelled text.  The support vector machine is
-    fitted on at most `max_fit_rows` texts of each class, those with the
-    smallest text hashes.  Without texts of both classes every score is 0.5.
+    fitted on at most `max_fit_rows` different texts of each class, those with
+    the smallest text hashes.  Without texts of both classes every score is 0.5.
     """
     labelled = labelled.where("label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
     ratios = log_count_ratios(labelled)
@@ -139,7 +139,13 @@ def fit_quality(labelled: DataFrame, max_fit_rows: int = 3000, cost: float = 1.0
                 on = [x.astype(np.uint16).tobytes() for x in _features(batch)]
                 yield pa.RecordBatch.from_arrays([batch["label"], pa.array(on, pa.binary())], ["label", "features"])
 
-    picked = [labelled.where(F.col("label") == k).orderBy(F.xxhash64("text")).limit(max_fit_rows).mapInArrow(indicators, "label int, features binary").collect() for k in (0, 1)]
+    def sample(label: int) -> list[Row]:
+        own = labelled.where(F.col("label") == label).withColumn("code", F.xxhash64("text"))
+        last = own.select("code").distinct().orderBy("code").limit(max_fit_rows).agg(F.max("code")).first()[0]
+        texts = own.where(F.col("code") <= F.lit(last).cast("long")).dropDuplicates(["code"]).orderBy("code")
+        return texts.mapInArrow(indicators, "label int, features binary").collect()
+
+    picked = [sample(k) for k in (0, 1)]
     if not all(picked):
         return QualityModel(np.zeros(1 << FEATURE_BITS), 0.0, 1.0)
     found = picked[0] + picked[1]
