@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varweave.llm.decontaminate import find_leaks
+from varweave.llm.hard_negatives import mine_hard_negatives
 from varweave.llm.jaccard_join import near_duplicate_groups
 from varweave.llm.merkle import fingerprint_edits
 from varweave.llm.packing import pack
 from varweave.llm.quality import fit_quality
+from varweave.llm.squares import periodic_runs
 from varweave.llm.substring_dedup import remove_repeats, words_only
+from varweave.llm.superminhash import near_copies
 from varweave.llm.token_counts import count_tokens
 from varweave.llm.token_files import read_token_files, write_token_files
 from varweave.llm.tokens import tokenizer_file
@@ -86,3 +89,24 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier passage of 20 words or more, and a checksum of the others."""
     found = remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"), length=20)
     return found.select("doc_id", "n_words", "n_removed", F.sha2(words_only(), 256).alias("kept_sha256"))
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth vector and each of its five nearest of the same label, the ten hardest of other labels."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0, positives=5, negatives=10, share=(30, 90), scale=256)
+
+
+def report_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs' number and checksum, the most repetitive one, and a checksum of the text without their repeats."""
+    found = periodic_runs(docs, least=24, times=3)
+    more_periods = lambda best, r: F.when(best["length"].isNull() | (r["length"] * best["period"] > best["length"] * r["period"]), r).otherwise(best)
+    none = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.reduce("runs", none, more_periods).alias("best"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2(words_only("collapsed"), 256).alias("collapsed_sha256"))
+    exponent = F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli")
+    return best.select("doc_id", "n_runs", "best.start", "best.length", "best.period", exponent, "runs_sha256", "collapsed_sha256")
+
+
+def keep_one_of_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles, and which document of each group stays."""
+    return near_copies(table(spark, tables_dir, "documents"), n=4, least=0.8)
