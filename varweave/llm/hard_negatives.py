@@ -176,7 +176,8 @@ def mine_hard_negatives(
     rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"), "embedding")
     anchors = materialize(_anchors(rows, is_anchor, scale), "anchors")
     blocks = -(-anchors.count() // BLOCK_ANCHORS)
-    sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(SAMPLED)) == 0)
+    # stored, so that few tasks read it: each task sends its own best rows
+    sample = materialize(rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(SAMPLED)) == 0), "sample")
     found = []
     for block in range(max(1, blocks)):
         own = anchors.where(F.pmod(F.xxhash64("anchor_id"), F.lit(max(1, blocks))) == block)
