@@ -6,19 +6,21 @@ hashed to a fixed number of features.  Over all labelled texts, Spark counts in
 texts of either class a feature occurs; the logarithm of the smoothed ratio
 is the feature's scale.  Dual coordinate descent then fits a support vector
 machine on the scaled indicators of a bounded sample of labelled texts, and
-every text is scored from the one weight vector.
+every text is scored from the one weight vector.  Texts meet their labels once,
+for the counts; the sample is drawn from the labels and found by a scan.
 
 Null and empty texts hold no n-gram and get the score of the bias alone.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varweave.llm.wordhash import Words, chunks, raw_bytes
@@ -123,39 +125,41 @@ def dual_coordinate_descent(rows: list[np.ndarray], values: list[np.ndarray], si
     return weights
 
 
-def fit_quality(labelled: DataFrame, max_fit_rows: int = 3000, cost: float = 1.0) -> QualityModel:
-    """Fit on `labelled` (text, label 0 or 1; rows with another label are left out).
-
-    Log-count ratios cover every labelled text.  The support vector machine is
-    fitted on at most `max_fit_rows` different texts of each class, those with
-    the smallest text hashes.  Without texts of both classes every score is 0.5.
-    """
-    labelled = labelled.where("label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
-    ratios = log_count_ratios(labelled)
+def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> list[tuple[int, np.ndarray]]:
+    """(label, features) of the different texts among `rows` labelled ones of each class, drawn by a hash of their ids."""
+    drawn = [labels.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for k in (0, 1)]
 
     def indicators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in chunks(whole):
-                on = [x.astype(np.uint16).tobytes() for x in _features(batch)]
+                # a bit for each feature, at most 8 KB a text
+                on = [zlib.compress(np.packbits(np.bincount(x, minlength=1 << FEATURE_BITS).astype(bool))) for x in _features(batch)]
                 yield pa.RecordBatch.from_arrays([batch["label"], pa.array(on, pa.binary())], ["label", "features"])
 
-    def sample(label: int) -> list[Row]:
-        own = labelled.where(F.col("label") == label).withColumn("code", F.xxhash64("text"))
-        last = own.select("code").distinct().orderBy("code").limit(max_fit_rows).agg(F.max("code")).first()[0]
-        texts = own.where(F.col("code") <= F.lit(last).cast("long")).dropDuplicates(["code"]).orderBy("code")
-        return texts.mapInArrow(indicators, "label int, features binary").collect()
+    found = docs.join(F.broadcast(drawn[0].unionAll(drawn[1])), "doc_id").select("text", "label").mapInArrow(indicators, "label int, features binary")
+    texts = sorted({(r.label, r.features) for r in found.toLocalIterator()})
+    return [(label, np.flatnonzero(np.unpackbits(np.frombuffer(zlib.decompress(on), np.uint8)))) for label, on in texts]
+
 
-    picked = [sample(k) for k in (0, 1)]
-    if not all(picked):
+def fit_quality(docs: DataFrame, labels: DataFrame, max_fit_rows: int = 3000, cost: float = 1.0) -> QualityModel:
+    """Fit on the texts of `docs` (doc_id, text) that `labels` (doc_id, label) calls good (1) or bad (0).
+
+    Log-count ratios cover every labelled text.  The support vector machine is
+    fitted on the different texts among at most `max_fit_rows` of each class.
+    Labels other than 0 and 1, or without a document, are left out.  Without
+    texts of both classes every score is 0.5.
+    """
+    docs = docs.select("doc_id", "text")
+    labels = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
+    # labels grow with the documents: both are dealt by id, at every size alike
+    ratios = log_count_ratios(docs.join(labels.hint("merge"), "doc_id"))
+    found = _sample(docs, labels, max_fit_rows)
+    signs = np.array([2.0 * label - 1 for label, _ in found])
+    if len(set(signs)) < 2:
         return QualityModel(np.zeros(1 << FEATURE_BITS), 0.0, 1.0)
-    found = picked[0] + picked[1]
-    signs = np.array([2.0 * r.label - 1 for r in found])
     bias_at = len(ratios)
-    rows, values = [], []
-    for r in found:
-        on = np.frombuffer(r.features, np.uint16).astype(np.int64)
-        rows.append(np.r_[on, bias_at])
-        values.append(np.r_[ratios[on] / np.sqrt(max(1, len(on))), 1.0])
-    balance = np.where(signs > 0, len(found) / 2 / len(picked[1]), len(found) / 2 / len(picked[0]))
+    rows = [np.r_[on, bias_at] for _, on in found]
+    values = [np.r_[ratios[on] / np.sqrt(max(1, len(on))), 1.0] for _, on in found]
+    balance = len(found) / 2 / np.where(signs > 0, (signs > 0).sum(), (signs < 0).sum())
     w = dual_coordinate_descent(rows, values, signs, cost * balance, bias_at + 1)
     return QualityModel(w[:-1] * ratios, float(w[-1]), 2.0)

@@ -26,16 +26,16 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def labelled_for_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Texts with their quality label; those with crc32(doc_id) mod 3 = 1 are held out."""
+def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id and label of the documents to learn quality from; those with crc32(doc_id) mod 3 = 1 are held out."""
     labels = table(spark, tables_dir, "labels").where("crc32(cast(doc_id as string)) % 3 != 1")
-    return table(spark, tables_dir, "documents").join(labels, "doc_id").select("text", F.col("quality").alias("label"))
+    return labels.select("doc_id", F.col("quality").alias("label"))
 
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is of good quality, by a model of the labelled ones."""
-    model = fit_quality(labelled_for_training(spark, tables_dir))
-    scored = model.score(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = fit_quality(docs, training_labels(spark, tables_dir)).score(docs)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
