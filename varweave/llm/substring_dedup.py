@@ -1,11 +1,11 @@
 """Substring deduplication: remove every passage that already stands earlier in the corpus.
 
-Seed: winnowing picks in every window of `length` words its smallest hash of
-five words as the window's anchor, so equal windows share an anchor.  Extend:
+Seed: winnowing picks in every window of `length` words its smallest hash of half
+as many words as the window's anchor, so equal windows share an anchor.  Extend:
 only around anchors that occur more than once are the windows compared, to the
-left and right of the anchor, each with the earliest one that equals it.  The
-words that repeated windows cover are the maximal repeats of at least `length`
-words.  No pairs of documents are formed: a passage that stands in n documents
+left and right of the anchor, each with the earliest one that equals it; the
+others never leave their task.  The words that repeated windows cover are the
+maximal repeats of at least `length` words.  No pairs of documents are formed: a passage that stands in n documents
 costs n rows, and tasks send a passage only once, however often they read it.
 """
 
@@ -16,19 +16,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varweave.llm.wordhash import Words, chunks, mix
+from varweave.llm.membership import may_hold, may_hold_hash
+from varweave.llm.wordhash import Words, chunks
+from varweave.session import materialize
 
-SEED_WORDS = 5
-_HASH_BYTES = 8  # of each window's hash: all, as a common anchor can stand in very many different windows
+#: Bytes of text searched at once; a worker needs about a hundred times as much memory.
+SEARCHED_BYTES = 2 << 20
 
 
 def _segments(texts: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with the same anchor: first window, number of windows, the anchor's hash; and all window hashes."""
-    span = length - SEED_WORDS + 1
-    seeds, whole = texts.windows(SEED_WORDS), texts.windows(length)
+    seed = (length + 1) // 2  # shorter ones would often repeat by chance
+    span = length - seed + 1
+    seeds, whole = texts.windows(seed), texts.windows(length)
     if not len(whole):
         return (np.zeros(0, np.int64),) * 2 + (whole, whole)
     at = np.arange(len(whole))
@@ -42,62 +45,85 @@ def _segments(texts: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return first[keep], count[keep], seeds[anchor[first[keep]]], whole
 
 
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """The rows in pieces of bounded size, each in the order in which its texts count as earlier, and their words."""
+    for whole in batches:
+        for batch in chunks(whole, max_bytes=SEARCHED_BYTES):
+            place = pa.Table.from_batches([batch.select(["doc_id", "tie"])])
+            batch = batch.take(pc.sort_indices(place, [("doc_id", "ascending"), ("tie", "ascending")], null_placement="at_start"))
+            yield batch, Words(batch["text"])
+
+
+def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
+    """The anchors of more than one run of windows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in _texts(batches):
+            anchors, n = np.unique(_segments(texts, length)[2], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n)], ["anchor", "n"])
+
+    found = docs.select("doc_id", "tie", "text").mapInArrow(count, "anchor long, n long")
+    return materialize(found.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"), "anchors")
+
+
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
-    """doc_id, tie, and per run of windows its first word and a bit mask of the windows that also start earlier."""
-    if not SEED_WORDS <= length < SEED_WORDS + 62:
-        raise ValueError(f"length must be from {SEED_WORDS} to {SEED_WORDS + 61} words")
+    """doc_id, tie, and the words at which a window starts that also starts earlier: a word and a bit mask from there on."""
+    if not 1 <= length <= 120:
+        raise ValueError("length must be from 1 to 120 words")
+    repeats = may_hold_hash(_repeated_anchors(docs, length), "anchor")
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in chunks(whole):
-                batch = batch.take(pc.sort_indices(pa.Table.from_batches([batch.select(["doc_id", "tie"])]), [("doc_id", "ascending"), ("tie", "ascending")], null_placement="at_start"))
-                texts = Words(batch["text"])
-                first, count, anchor, windows = _segments(texts, length)
-                if not len(first):
-                    continue
-                # windows that an earlier text of this very chunk holds already
-                at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                _, earliest, group = np.unique(windows[at], return_index=True, return_inverse=True)
-                first_at = earliest[group]
-                ids = np.asarray(pc.fill_null(batch["doc_id"], -(1 << 63)))
-                document = np.cumsum(np.r_[True, (ids[1:] != ids[:-1]) | (np.diff(np.asarray(batch["tie"])) != 0)])
-                text, word = texts.text_of(at), at - texts.first[texts.text_of(at)]
-                known = (document[text[first_at]] != document[text]) | (word[first_at] != word)
-                runs = np.cumsum(count) - count
-                masks = np.add.reduceat(np.where(known, 1 << (at - np.repeat(first, count)), 0), runs)
-                send = masks != (1 << count) - 1
-                tail = windows[at].tobytes()
-                codes = [tail[_HASH_BYTES * a : _HASH_BYTES * (a + n)] if s else None for a, n, s in zip(runs, count, send, strict=True)]
-                text = texts.text_of(first)
-                # a run that needs no comparison gets a key of its own, so that these don't meet in one task
-                key = np.where(send, anchor, mix(anchor + first.astype(np.uint64) * np.uint64(2) + np.uint64(1))).view(np.int64)
-                columns = [pa.array(key), batch["doc_id"].take(pa.array(text)), batch["tie"].take(pa.array(text)), pa.array((first - texts.first[text]).astype(np.int32)), pa.array(masks), pa.array(codes, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "tie", "start", "known", "windows"])
-
-    found = docs.select("doc_id", "tie", "text").mapInArrow(seeds, "anchor long, doc_id long, tie long, start int, known long, windows binary")
-    shared = found.withColumn("n", F.count("windows").over(Window.partitionBy("anchor"))).where("n > 1 or known > 0")
-    split = F.transform(F.sequence(F.lit(0), (F.length("windows") / _HASH_BYTES).cast("int") - 1), lambda i: F.substring(F.col("windows"), i * _HASH_BYTES + 1, F.lit(_HASH_BYTES)))
-    single = shared.select("anchor", "doc_id", "tie", "start", "known", F.posexplode_outer(F.when(F.col("n") > 1, split)).alias("i", "window"))
-    real = F.struct("doc_id", "tie", (F.col("start") + F.col("i")).alias("start"))
-    judged = single.withColumn("again", F.col("i").isNotNull() & (real != F.min(real).over(Window.partitionBy("anchor", "window"))))
-    bits = F.bit_or(F.when(F.col("again"), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("i"))).otherwise(0))
-    return judged.groupBy("anchor", "doc_id", "tie", "start").agg(bits.bitwiseOR(F.first("known")).alias("mask")).where("mask != 0").select("doc_id", "tie", "start", "mask")
+        for batch, texts in _texts(batches):
+            first, count, anchor, windows = _segments(texts, length)
+            first, count = first[repeats(anchor)], count[repeats(anchor)]
+            if not len(first):
+                continue
+            # windows that an earlier text of this very chunk holds already
+            at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            _, earliest, group = np.unique(windows[at], return_index=True, return_inverse=True)
+            first_at = earliest[group]
+            ids = np.asarray(pc.fill_null(batch["doc_id"], -(1 << 63)))
+            document = np.cumsum(np.r_[True, (ids[1:] != ids[:-1]) | (np.diff(np.asarray(batch["tie"])) != 0)])
+            text, word = texts.text_of(at), at - texts.first[texts.text_of(at)]
+            known = (document[text[first_at]] != document[text]) | (word[first_at] != word)
+            runs = np.cumsum(count) - count
+            masks = np.add.reduceat(np.where(known, 1 << (at - np.repeat(first, count)), 0), runs)
+            new = [windows[at[a : a + n]][~known[a : a + n]].view(np.int64) for a, n in zip(runs, count, strict=True)]
+            places = [np.flatnonzero(~known[a : a + n]).astype(np.int32) for a, n in zip(runs, count, strict=True)]
+            text = texts.text_of(first)
+            columns = [batch["doc_id"].take(pa.array(text)), batch["tie"].take(pa.array(text)), pa.array((first - texts.first[text]).astype(np.int32)), pa.array(masks)]
+            columns += [pa.array(places, pa.list_(pa.int32())), pa.array(new, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "tie", "start", "known", "places", "windows"])
+
+    runs = docs.select("doc_id", "tie", "text").mapInArrow(seeds, "doc_id long, tie long, start int, known long, places array<int>, windows array<long>")
+    runs = materialize(runs, "runs")
+    single = runs.select("doc_id", "tie", "start", F.inline(F.arrays_zip("places", "windows"))).select("doc_id", "tie", (F.col("start") + F.col("places")).alias("start"), F.col("windows").alias("window"))
+    place = F.struct("doc_id", "tie", "start")
+    earliest = single.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("window", "first")
+    later = single.join(earliest, "window").where(place != F.col("first")).select("doc_id", "tie", "start", F.lit(1).cast("long").alias("mask"))
+    return later.unionAll(runs.where("known != 0").select("doc_id", "tie", "start", F.col("known").alias("mask")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     """Cut from each text every word in a run of `length` words that also starts earlier, and add n_words and n_removed.
 
     Earlier means in a text with a smaller doc_id, or at an earlier word of the
-    same text.  Other columns stay; the white space after a kept word stays.
+    same text.  Other columns stay, but for those named n_words and n_removed,
+    which are replaced; the white space after a kept word stays.
     A null text has no words and becomes empty.  Texts that share an id are
     ordered by their checksum; exactly repeated rows are treated as one.
     """
-    rest = [c for c in docs.columns if c not in ("text", "n_words", "n_removed", "tie", "runs")]
-    docs = docs.select(*rest, F.coalesce("text", F.lit("")).alias("text")).withColumn("tie", F.crc32(F.col("text")))
-    found = repeated_windows(docs, length).groupBy("doc_id", "tie").agg(F.collect_list(F.struct("start", "mask")).alias("runs"))
-    found = found.withColumnsRenamed({"doc_id": "of_id", "tie": "of_tie"})
-    joined = docs.join(found, docs.doc_id.eqNullSafe(found.of_id) & (docs.tie == found.of_tie), "left").drop("of_id", "of_tie", "tie")
-    joined = joined.select(*rest, "text", F.col("runs.start").alias("starts"), F.col("runs.mask").alias("masks"))
+    rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
+    others = F.struct(*rest, F.lit(0).alias("_")).alias("others")  # in one column, so that no name can clash
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), others).withColumn("tie", F.crc32(F.col("text")))
+    found = materialize(repeated_windows(docs, length), "repeats")
+    losing = may_hold(found, "doc_id")
+    runs = found.groupBy("doc_id", "tie").agg(F.collect_list("start").alias("starts"), F.collect_list("mask").alias("masks"))
+    runs = runs.withColumnsRenamed({"doc_id": "of_id", "tie": "of_tie"})
+    some = docs.where(losing).join(runs, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("tie") == F.col("of_tie")), "left")
+    # most texts lose nothing and need no shuffle
+    none = docs.where(~losing).select("*", F.lit(None).cast("array<int>").alias("starts"), F.lit(None).cast("array<long>").alias("masks"))
+    joined = some.select(*none.columns).unionAll(none).drop("tie")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -108,7 +134,7 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
                 owner = np.asarray(pc.list_parent_indices(lists), dtype=np.int64)
                 begin = texts.first[owner] + np.asarray(pc.list_flatten(lists), dtype=np.int64)
                 masks = np.asarray(pc.list_flatten(batch["masks"]), dtype=np.int64)
-                for bit in range(length):
+                for bit in range(62):
                     on = begin[(masks >> bit) & 1 == 1] + bit
                     np.add.at(covered, on, 1)
                     np.add.at(covered, on + length, -1)
@@ -122,11 +148,10 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
                     edge = np.flatnonzero(np.diff(np.r_[True, gone[lo:hi], True]))  # kept runs, as pairs of first word and first word after
                     new[i] = b"".join(texts.data[texts.starts[lo + a] : ends[b - 1]].tobytes() for a, b in zip(edge[::2], edge[1::2], strict=True)).decode()
                 counts = [pa.array(texts.counts().astype(np.int64)), pa.array(removed.astype(np.int64))]
-                yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), pa.array(new, pa.string()), *counts], [*rest, "text", "n_words", "n_removed"])
-
-    schema = docs.select(*rest, "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
-    return joined.mapInArrow(cut, schema)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["others"], pa.array(new, pa.string()), *counts], ["doc_id", "others", "text", "n_words", "n_removed"])
 
+    schema = docs.select("doc_id", "others", "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
+    return joined.mapInArrow(cut, schema).select("doc_id", *[F.col("others")[c].alias(c) for c in rest], "text", "n_words", "n_removed")
 
 
 def words_only(text: str = "text") -> Column:
