@@ -17,30 +17,42 @@ from varweave.llm.jaccard_join import near_duplicate_groups
 from varweave.llm.membership import may_hold
 from varweave.llm.packing import pack
 from varweave.llm.quality import fit_quality
-from varweave.llm.queries import labelled_for_training, table
+from varweave.llm.queries import table, training_labels
 from varweave.llm.substring_dedup import remove_repeats
 from varweave.llm.tokens import tokenizer_file
 from varweave.session import materialize
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The documents with all columns but doc_id and text in one, so that no stage's own columns clash with them."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")], F.lit(0).alias("_")).alias("others"))
+
+
+def _restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents with their own columns again."""
+    return docs.select(*[c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in columns])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality model takes for junk."""
-    model = fit_quality(labelled_for_training(spark, tables_dir))
-    return model.score(docs).where("score >= 0.5").select(*docs.columns)
+    model = fit_quality(docs, training_labels(spark, tables_dir))
+    return _restored(model.score(_set_aside(docs)).where("score >= 0.5"), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles."""
+    """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles, and repeated rows once."""
     groups = near_duplicate_groups(docs, n=5, least=0.8)
-    others = materialize(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
+    seen = groups.groupBy("doc_id").agg((F.min("component_id") != F.col("doc_id")).alias("copy"), F.count("*").alias("rows"))
+    others = materialize(seen.where("copy or rows > 1").select("doc_id", "copy"), "near-duplicates")
     doubtful = may_hold(others, "doc_id")
-    kept = docs.where(doubtful).join(others, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.where(doubtful).join(others.where("copy"), "doc_id", "left_anti").select(*docs.columns).distinct()
     return docs.where(~doubtful).unionAll(kept)  # most texts need no shuffle
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that already stand in an earlier document."""
-    return remove_repeats(docs, length=50).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cut = _restored(remove_repeats(_set_aside(docs), length=50), docs.columns)
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
