@@ -22,7 +22,8 @@ def normalize_chrom(c: Column | str) -> Column:
 
     Case is otherwise kept ('chrm' gives 'm'); null stays null.
     """
-    s = F.regexp_replace(strip(c), r"^(?i)chr", "")
+    s = strip(c)
+    s = F.when(F.lower(F.substring(s, 1, 3)) == "chr", F.substr(s, F.lit(4))).otherwise(s)
     return F.when(s == "M", F.lit("MT")).otherwise(s)
 
 

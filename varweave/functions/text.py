@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 # White space as Python's str.strip() understands it: ASCII white space, the
 # information separators U+001C..U+001F, and the Unicode space characters.
-# Listed explicitly, which matches far faster than Java's Unicode mode.
-_WS = r"[\s\x1c-\x1f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-_STRIP_PATTERN = rf"^{_WS}+|{_WS}+$"
+_WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 # Placeholder text that reads as "no value" in panel label columns.
 BLANK_LABELS = ["", ".", "nan", "NaN", "<NA>"]
@@ -29,7 +27,7 @@ def col_(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove Unicode white space at both ends; null stays null."""
-    return F.regexp_replace(col_(c), _STRIP_PATTERN, "")
+    return F.btrim(col_(c), F.lit(_WHITE_SPACE))
 
 
 def strip_or_null(c: Column | str) -> Column:

@@ -5,10 +5,15 @@ annotator follows the same plan shape:
 
 1. take the distinct keys (or gene cells) of the rows: a partial aggregation,
    so repeated loci collapse before any shuffle;
-2. semi-join the large resource to those keys before parsing anything;
+2. drop the large resource's other positions during its scan, by a Bloom filter
+   of the keys, and semi-join what is left before parsing anything;
 3. reduce the hits to one row per join key (file order decides);
 4. left-join the rows to that one-row-per-key table.
 
+The `*_hits` functions do steps 1 to 3.  They take the resource as keyed rows
+(`varweave.sources.resources.KEYED_ROWS`), be they derived on the fly or stored in
+buckets (`varweave.sources.store`), in which case no step moves them.
+
 Step 4 keeps exactly one output row per input row.  Where one key or gene
 holds a large share of the rows, adaptive execution splits the skewed
 partitions of the row side; the other side has one row per key.
@@ -24,7 +29,6 @@ from varweave.functions.scores import splice_impact
 from varweave.functions.scores import first_parenthesised
 from varweave.functions.text import BLANK_LABELS, gene_tokens, strip, strip_or_null
 from varweave.operators.sizing import join_small
-from varweave.session import materialize
 from varweave.sources import resources as R
 from varweave.sources.variants import find_column
 
@@ -72,8 +76,12 @@ def candidate_keys(rows: DataFrame, snv_only: bool = False) -> DataFrame:
     return k.distinct()
 
 
-def restrict_to_candidates(resource: DataFrame, keys: DataFrame) -> DataFrame:
-    """Resource rows whose (chrom, pos, ref, alt) is among the keys; repeats kept."""
+def restrict_to_candidates(resource: DataFrame, keys: DataFrame, near: F.Column | None = None) -> DataFrame:
+    """Resource rows whose (chrom, pos, ref, alt) is among the keys; repeats kept.
+
+    `near` is a filter that the scan applies first (`varweave.operators.key_filter.near_keys`).
+    """
+    resource = resource if near is None else resource.where(near)
     return resource.join(keys.select("chrom", "pos", "ref", "alt"), ["chrom", "pos", "ref", "alt"], "left_semi")
 
 
@@ -142,104 +150,93 @@ def filter_clinically_relevant(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- missense
 
 
-def revel_hits(rows: DataFrame, scores: DataFrame) -> DataFrame:
+def revel_hits(rows: DataFrame, scores: DataFrame, near: F.Column | None = None) -> DataFrame:
     """One score per one-base candidate key: score rows restricted to the keys, then first row wins."""
-    keys = candidate_keys(rows, snv_only=True)
-    hit_rows = restrict_to_candidates(R.missense_score_rows(scores), keys)
-    return R.first_missense(hit_rows)
+    return R.first_missense(restrict_to_candidates(scores, candidate_keys(rows, snv_only=True), near))
 
 
 def annotate_revel(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """Add revel_score for rows whose REF and ALT are one base each, by exact key."""
     rows = _replace(rows, ["revel_score"])
-    hits = _as_work_key(revel_hits(rows, scores))
+    hits = _as_work_key(revel_hits(rows, R.missense_score_rows(scores)))
     return rows.join(hits, WORK_KEY, "left").select(*rows.columns, "revel_score")
 
 
-def am_hits(rows: DataFrame, scores: DataFrame) -> DataFrame:
-    keys = candidate_keys(rows)
-    return R.first_am(restrict_to_candidates(R.am_score_rows(scores), keys))
+def am_hits(rows: DataFrame, scores: DataFrame, near: F.Column | None = None) -> DataFrame:
+    """One pathogenicity score and class per candidate key."""
+    return R.first_am(restrict_to_candidates(scores, candidate_keys(rows), near))
 
 
 def annotate_alphamissense(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """Add am_pathogenicity and am_class by exact key, any allele length."""
     rows = _replace(rows, ["am_pathogenicity", "am_class"])
-    hits = _as_work_key(am_hits(rows, scores))
+    hits = _as_work_key(am_hits(rows, R.am_score_rows(scores)))
     return rows.join(hits, WORK_KEY, "left").select(*rows.columns, "am_pathogenicity", "am_class")
 
 
 # ---------------------------------------------------------------- clinical assertions
 
 
-def _clinvar_cells(rows: DataFrame) -> DataFrame:
-    return (
-        rows.select("_cell", *WORK_KEY)
-        .filter(_names_gene())
-        .filter(F.col("_chrom").isNotNull() & F.col("_pos").isNotNull() & F.col("_ref").isNotNull() & F.col("_alt").isNotNull())
-        .distinct()
-    )
+def assertions_by_key(keys: DataFrame, alleles: DataFrame, near: F.Column | None = None) -> DataFrame:
+    """Per candidate key, its assertion records in file order: an array of (genes, values), values as in CLINVAR_COLUMNS."""
+    recs = R.clinical_fields(restrict_to_candidates(alleles, keys, near))
+    values = F.array("vid", *[f.lower() for f in R.CLINICAL_FIELDS], "info").alias("values")
+    ordered = F.sort_array(F.collect_list(F.struct("site_id", "alt_index", "genes", values)))
+    return recs.groupBy("chrom", "pos", "ref", "alt").agg(ordered.alias("records"))
+
 
+def _joined(values: F.Column, missing: str) -> F.Column:
+    """The different values, but for `missing`, in order."""
+    return F.array_join(F.array_distinct(F.filter(values, lambda v: v != missing)), " | ")
 
-def clinvar_by_gene(cells: DataFrame, sites: DataFrame) -> DataFrame:
-    """Level 1: per key and gene, each field's distinct values other than '.', in record order.
 
-    Values are first reduced to distinct (key, gene, field, value) with their
-    earliest record, so the list collected per group is no longer than the
-    joined text it becomes.
+def clinvar_hits(rows: DataFrame, alleles: DataFrame, near: F.Column | None = None) -> DataFrame:
+    """Per gene cell and key of the rows, the 13 clinvar_* columns, '' where no gene of the cell has a value.
+
+    A fold over the key's few records: for each gene of the cell in turn, the
+    different values of the records that name it; then the different results
+    of the genes, compared as whole texts.
     """
-    keys = cells.select(F.col("_chrom").alias("chrom"), F.col("_pos").alias("pos"), F.col("_ref").alias("ref"), F.col("_alt").alias("alt")).distinct()
-    alleles = restrict_to_candidates(R.clinical_alleles(sites), keys)
-    recs = R.clinical_fields(alleles)
-    fields = ["vid"] + [f.lower() for f in R.CLINICAL_FIELDS] + ["info"]
-    names = dict(zip(fields, CLINVAR_COLUMNS))
-    kv = F.explode(F.array(*[F.struct(F.lit(names[f]).alias("field"), F.col(f).alias("value")) for f in fields]))
-    long = (
-        recs.select("chrom", "pos", "ref", "alt", F.struct("site_id", "alt_index").alias("_o"), F.explode(F.array_distinct("genes")).alias("gene"), kv.alias("_kv"))
-        .select("chrom", "pos", "ref", "alt", "gene", "_o", "_kv.field", "_kv.value")
-        .filter(F.col("value") != ".")
-    )
-    first = long.groupBy("chrom", "pos", "ref", "alt", "gene", "field", "value").agg(F.min("_o").alias("_o"))
-    return first.groupBy("chrom", "pos", "ref", "alt", "gene", "field").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_o", "value"))), lambda x: x["value"]), " | ").alias("level1")
-    )
+    complete = F.col("_chrom").isNotNull() & F.col("_pos").isNotNull() & F.col("_ref").isNotNull() & F.col("_alt").isNotNull()
+    cells = rows.select("_cell", *WORK_KEY).where(_names_gene() & complete).distinct()
+    found = cells.join(_as_work_key(assertions_by_key(candidate_keys(rows), alleles, near)), WORK_KEY)
+    found = found.withColumn("_genes", F.array_distinct(gene_tokens("_cell")))
 
+    def of_gene(gene: F.Column, i: F.Column) -> F.Column:
+        own = F.filter("records", lambda r: F.array_contains(r["genes"], gene))
+        return _joined(F.transform(own, lambda r: F.get(r["values"], i)), ".")
 
-def clinvar_by_cell(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """Level 2: per gene cell and key, the distinct level-1 strings over the cell's genes in token order."""
-    cells = materialize(_clinvar_cells(rows))
-    level1 = _as_work_key(clinvar_by_gene(cells, sites))
-    tokens = cells.select("_cell", *WORK_KEY, F.posexplode(gene_tokens("_cell")).alias("_ti", "gene"))
-    m = tokens.join(level1, WORK_KEY + ["gene"], "inner")
-    first = m.groupBy("_cell", *WORK_KEY, "field", "level1").agg(F.min("_ti").alias("_ti"))
-    per_field = first.groupBy("_cell", *WORK_KEY, "field").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_ti", "level1"))), lambda x: x["level1"]), " | ").alias("v")
-    )
-    return per_field.groupBy("_cell", *WORK_KEY).agg(*[F.max(F.when(F.col("field") == c, F.col("v"))).alias(c) for c in CLINVAR_COLUMNS])
+    places = F.sequence(F.lit(0), F.lit(len(CLINVAR_COLUMNS) - 1))
+    merged = found.select("_cell", *WORK_KEY, F.transform(places, lambda i: _joined(F.transform("_genes", lambda g: of_gene(g, i)), "")).alias("_v"))
+    return merged.select("_cell", *WORK_KEY, *[F.get("_v", F.lit(i)).alias(c) for i, c in enumerate(CLINVAR_COLUMNS)])
+
+
+def or_dot(name: str) -> F.Column:
+    """The column, with null and the empty text as '.'."""
+    return F.when(F.col(name) != "", F.col(name)).otherwise(".").alias(name)
 
 
 def annotate_clinvar(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """Add the 13 clinvar_* columns; a record matches when key and one of the row's genes match."""
     rows = _replace(rows, CLINVAR_COLUMNS)
-    by_cell = clinvar_by_cell(rows, sites)
-    out = rows.join(by_cell, ["_cell"] + WORK_KEY, "left")
-    return out.select(*rows.columns, *[F.coalesce(F.col(c), F.lit(".")).alias(c) for c in CLINVAR_COLUMNS])
+    out = rows.join(clinvar_hits(rows, R.clinical_alleles(sites)), ["_cell"] + WORK_KEY, "left")
+    return out.select(*rows.columns, *map(or_dot, CLINVAR_COLUMNS))
 
 
 # ---------------------------------------------------------------- population frequencies
 
 
-def gnomad_hits(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per candidate key, the first matching record allele in file order, with its fields parsed."""
-    keys = candidate_keys(rows)
-    alleles = restrict_to_candidates(R.population_alleles(sites), keys)
+def gnomad_hits(rows: DataFrame, alleles: DataFrame, near: F.Column | None = None, fields: list[str] = R.POPULATION_FIELDS) -> DataFrame:
+    """Per candidate key, the first matching record allele in file order, with the wanted fields parsed."""
+    alleles = restrict_to_candidates(alleles, candidate_keys(rows), near)
     order = F.struct(R.file_rank(F.col("source_file")).alias("f"), F.col("line_no"), F.col("alt_index"), F.col("site_id"))
     first = alleles.groupBy("chrom", "pos", "ref", "alt").agg(
         F.min_by(F.struct("site_id", "source_file", "line_no", "alt_index", "n_alts", "filter", "info"), order).alias("_w")
     )
     first = first.select("chrom", "pos", "ref", "alt", "_w.*")
-    vals = R.population_values(first)
+    vals = R.population_values(first, fields)
     cols = [F.coalesce(strip_or_null("filter"), F.lit(".")).alias("gnomad_filter")]
-    cols += [F.col(f"`{f}`").alias("gnomad_" + f.lower()) for f in R.POPULATION_FIELDS]
+    cols += [F.col(f"`{f}`").alias("gnomad_" + f.lower()) for f in fields]
     cols += [F.col("source_file").alias("gnomad_source_file"), F.coalesce(strip_or_null("info"), F.lit(".")).alias("gnomad_info")]
     return vals.select("chrom", "pos", "ref", "alt", *cols)
 
@@ -247,7 +244,7 @@ def gnomad_hits(rows: DataFrame, sites: DataFrame) -> DataFrame:
 def annotate_gnomad(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """Add the 33 gnomad_* columns from the first matching record allele; '.' on a miss."""
     rows = _replace(rows, GNOMAD_COLUMNS)
-    hits = _as_work_key(gnomad_hits(rows, sites))
+    hits = _as_work_key(gnomad_hits(rows, R.population_alleles(sites)))
     out = rows.join(hits, WORK_KEY, "left")
     return out.select(*rows.columns, *[F.coalesce(F.col(c), F.lit(".")).alias(c) for c in GNOMAD_COLUMNS])
 
@@ -272,14 +269,15 @@ def with_splice_key(rows: DataFrame) -> DataFrame:
 SPLICE_KEY = ["_chrom", "_pos", "_sref", "_salt"]
 
 
-def splice_hits(rows: DataFrame, scores: DataFrame) -> DataFrame:
+def splice_hits(rows: DataFrame, scores: DataFrame, near: F.Column | None = None) -> DataFrame:
+    """The largest of each delta per splice key of the rows."""
     keys = (
         rows.select(F.col("_chrom").alias("chrom"), F.col("_pos").alias("pos"), F.col("_sref").alias("ref"), F.col("_salt").alias("alt"))
         .filter(F.col("chrom").isNotNull() & F.col("pos").isNotNull() & F.col("ref").isNotNull() & F.col("alt").isNotNull())
         .distinct()
     )
     # cut the predictor output to the cohort's keys before parsing any delta text
-    hit_rows = R.splice_score_deltas(restrict_to_candidates(R.splice_score_keys(scores), keys))
+    hit_rows = R.splice_score_deltas(restrict_to_candidates(scores, keys, near))
     reduced = hit_rows.groupBy("chrom", "pos", "ref", "alt").agg(*[F.max(d).alias(d) for d in R.DELTAS])
     return reduced.select(
         F.col("chrom").alias("_chrom"), F.col("pos").alias("_pos"), F.col("ref").alias("_sref"), F.col("alt").alias("_salt"), *R.DELTAS
@@ -294,6 +292,6 @@ def grade_splice(df: DataFrame) -> DataFrame:
 def annotate_splice(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """Add the four splice deltas of the row's key, the largest and its grade; every row, relevant or not."""
     rows = with_splice_key(_replace(rows, SPLICE_COLUMNS))
-    hits = splice_hits(rows, scores)
+    hits = splice_hits(rows, R.splice_score_keys(scores))
     out = grade_splice(rows.join(hits, SPLICE_KEY, "left"))
     return out.select(*rows.columns, *SPLICE_COLUMNS)

@@ -7,6 +7,9 @@ and repeated lines, and the rows are joined once, at the end, to that
 one-row-per-combination table.  The result equals running the annotators of
 `varweave.operators.annotate` one after another.
 
+Large resources come as tables or, with `keyed`, as rows keyed as they join,
+which a resource store holds in buckets (`varweave.sources.store`).
+
 A source passed as None is missing: its columns are added filled with '.'.
 A source named in `skip` adds no columns at all.
 """
@@ -18,7 +21,9 @@ from pyspark.sql import functions as F
 
 from varweave.functions.keys import locus
 from varweave.operators import annotate as A
+from varweave.operators.key_filter import near_keys
 from varweave.session import materialize
+from varweave.sources import resources as R
 
 SOURCES = ["panels", "revel", "alphamissense", "clinvar", "gnomad", "splice"]
 COLUMNS = {
@@ -50,6 +55,7 @@ def annotate(
     population: DataFrame | None = None,
     splice: DataFrame | None = None,
     skip: tuple[str, ...] = (),
+    keyed: bool = False,
 ) -> DataFrame:
     """Rows (with reserved key columns) plus `locus` and every source's columns."""
     rows = A.with_splice_key(rows)
@@ -59,16 +65,18 @@ def annotate(
     table = combos
     if "panels" not in skip and panels is not None:
         table = A.with_panel_labels(table, panels)
-    if "revel" not in skip and missense is not None:
-        table = table.join(A._as_work_key(A.revel_hits(combos, missense)), A.WORK_KEY, "left")
-    if "alphamissense" not in skip and am is not None:
-        table = table.join(A._as_work_key(A.am_hits(combos, am)), A.WORK_KEY, "left")
-    if "clinvar" not in skip and clinical is not None:
-        table = table.join(A.clinvar_by_cell(combos, clinical), ["_cell"] + A.WORK_KEY, "left")
-    if "gnomad" not in skip and population is not None:
-        table = table.join(A._as_work_key(A.gnomad_hits(combos, population)), A.WORK_KEY, "left")
-    if "splice" not in skip and splice is not None:
-        table = A.grade_splice(table.join(A.splice_hits(combos, splice), A.SPLICE_KEY, "left"))
+    large = {k: v if keyed else R.KEYED_ROWS[k](v) for k, v in given.items() if k != "panels" and k not in skip and v is not None}
+    near = near_keys(combos.select(F.col("_chrom").alias("chrom"), F.col("_pos").alias("pos"))) if large else None
+    if "revel" in large:
+        table = table.join(A._as_work_key(A.revel_hits(combos, large["revel"], near)), A.WORK_KEY, "left")
+    if "alphamissense" in large:
+        table = table.join(A._as_work_key(A.am_hits(combos, large["alphamissense"], near)), A.WORK_KEY, "left")
+    if "clinvar" in large:
+        table = table.join(A.clinvar_hits(combos, large["clinvar"], near), ["_cell"] + A.WORK_KEY, "left")
+    if "gnomad" in large:
+        table = table.join(A._as_work_key(A.gnomad_hits(combos, large["gnomad"], near)), A.WORK_KEY, "left")
+    if "splice" in large:
+        table = A.grade_splice(table.join(A.splice_hits(combos, large["splice"], near), A.SPLICE_KEY, "left"))
 
     out = _null_safe_join(rows.select("*", locus(F.col("_chrom"), F.col("_pos")).alias("locus")), table, COMBO)
     cols = [F.col(c) for c in rows.columns] + [F.col("locus")]
@@ -81,7 +89,7 @@ def annotate(
             continue
         for n in names:
             if src in ("panels", "clinvar", "gnomad"):
-                cols.append(F.coalesce(F.col(n), F.lit(".")).alias(n))
+                cols.append(A.or_dot(n))
             else:
                 cols.append(F.col(n))
     return out.select(*cols)

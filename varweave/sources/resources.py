@@ -184,12 +184,12 @@ def population_alleles(sites: DataFrame) -> DataFrame:
     )
 
 
-def population_values(alleles: DataFrame) -> DataFrame:
+def population_values(alleles: DataFrame, fields: list[str] = POPULATION_FIELDS) -> DataFrame:
     """Add one column per population field (named as the field), per allele; '.' when absent."""
     cols = alleles.columns
-    values = field_map("info", POPULATION_FIELDS, per_allele_text(F.col("alt_index"), F.col("n_alts")))
+    values = field_map("info", fields, per_allele_text(F.col("alt_index"), F.col("n_alts")))
     staged = alleles.withColumn("_pm", values)
-    vals = [F.coalesce(F.try_element_at(F.col("_pm"), F.lit(f)), F.lit(".")).alias(f) for f in POPULATION_FIELDS]
+    vals = [F.coalesce(F.try_element_at(F.col("_pm"), F.lit(f)), F.lit(".")).alias(f) for f in fields]
     return staged.select(*cols, *vals)
 
 
@@ -246,6 +246,12 @@ def splice_scores(scores: DataFrame) -> DataFrame:
     return rows.groupBy("chrom", "pos", "ref", "alt").agg(*[F.max(d).alias(d) for d in DELTAS])
 
 
+#: How each large resource becomes rows keyed as they join (chrom, pos, ref, alt), with its values still unparsed.
+KEYED_ROWS = {
+    "revel": missense_score_rows, "alphamissense": am_score_rows, "clinvar": clinical_alleles, "gnomad": population_alleles, "splice": splice_score_keys,
+}
+
+
 # ---------------------------------------------------------------- gene model and genome
 
 
