@@ -7,6 +7,10 @@ and repeated lines, and the rows are joined once, at the end, to that
 one-row-per-combination table.  The result equals running the annotators of
 `varweave.operators.annotate` one after another.
 
+Input tables come as they are, without key columns: their keys are then read from
+the distinct cells that hold them, not row by row.  Rows whose keys were derived
+otherwise (VCF records) come with the reserved key columns.
+
 Large resources come as tables or, with `keyed`, as rows keyed as they join,
 which a resource store holds in buckets (`varweave.sources.store`).
 
@@ -16,7 +20,9 @@ A source named in `skip` adds no columns at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varweave.functions.keys import locus
@@ -24,6 +30,7 @@ from varweave.operators import annotate as A
 from varweave.operators.key_filter import near_keys
 from varweave.session import materialize
 from varweave.sources import resources as R
+from varweave.sources.variants import key_cells, with_variant_keys
 
 SOURCES = ["panels", "revel", "alphamissense", "clinvar", "gnomad", "splice"]
 COLUMNS = {
@@ -38,12 +45,10 @@ COMBO = ["_cell", "_chrom", "_pos", "_ref", "_alt", "_sref", "_salt"]
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
-    r = right.select(*[F.col(c).alias("_r" + c) for c in cols], *[c for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(r["_r" + c])
-        cond = e if cond is None else cond & e
-    return left.join(r, cond, how).drop(*["_r" + c for c in cols])
+    names = {c: f"_r{i}" for i, c in enumerate(cols)}
+    r = right.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()], *[c for c in right.columns if c not in cols])
+    cond = reduce(Column.__and__, [F.col(f"`{c}`").eqNullSafe(F.col(n)) for c, n in names.items()])
+    return left.join(r, cond, how).drop(*names.values())
 
 
 def annotate(
@@ -57,11 +62,17 @@ def annotate(
     skip: tuple[str, ...] = (),
     keyed: bool = False,
 ) -> DataFrame:
-    """Rows (with reserved key columns) plus `locus` and every source's columns."""
-    rows = A.with_splice_key(rows)
+    """Rows, with reserved key columns, plus `locus` and every source's columns."""
+    if "_chrom" in rows.columns:
+        rows = A.with_splice_key(rows)
+        by, derived, combos = COMBO, [], rows.select(*COMBO).distinct()
+    else:
+        by = key_cells(rows.columns)
+        combos = A.with_splice_key(with_variant_keys(rows.select(*[F.col(f"`{c}`") for c in by]).distinct()))
+        derived = [c for c in combos.columns if c not in by]
     given = {"panels": panels, "revel": missense, "alphamissense": am, "clinvar": clinical, "gnomad": population, "splice": splice}
     # every source works from the distinct combinations, computed once and shared
-    combos = materialize(rows.select(*COMBO).distinct())
+    combos = materialize(combos)
     table = combos
     if "panels" not in skip and panels is not None:
         table = A.with_panel_labels(table, panels)
@@ -78,8 +89,8 @@ def annotate(
     if "splice" in large:
         table = A.grade_splice(table.join(A.splice_hits(combos, large["splice"], near), A.SPLICE_KEY, "left"))
 
-    out = _null_safe_join(rows.select("*", locus(F.col("_chrom"), F.col("_pos")).alias("locus")), table, COMBO)
-    cols = [F.col(c) for c in rows.columns] + [F.col("locus")]
+    out = _null_safe_join(rows, table, by)
+    cols = [F.col(f"`{c}`") for c in rows.columns + derived] + [locus(F.col("_chrom"), F.col("_pos")).alias("locus")]
     for src in SOURCES:
         if src in skip:
             continue

@@ -133,7 +133,7 @@ def _one_source(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
              "clinvar": "clinical_sites", "gnomad": "population_sites", "splice": "splice_scores"}[source]
     arg = {"panels": "panels", "revel": "missense", "alphamissense": "am", "clinvar": "clinical", "gnomad": "population", "splice": "splice"}[source]
     skip = tuple(s for s in E.SOURCES if s != source)
-    return E.annotate(variant_rows(spark, tables_dir), skip=skip, **{arg: read_table(spark, tables_dir, table)})
+    return E.annotate(read_table(spark, tables_dir, "variant_rows"), skip=skip, **{arg: read_table(spark, tables_dir, table)})
 
 
 def annotate_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def panel_missense_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
     relevance filter then applies to the labelled rows.
     """
     rows = E.annotate(
-        variant_rows(spark, tables_dir),
+        read_table(spark, tables_dir, "variant_rows"),
         panels=read_table(spark, tables_dir, "panel_genes"),
         missense=read_table(spark, tables_dir, "missense_scores"),
         skip=("alphamissense", "clinvar", "gnomad", "splice"),

@@ -53,6 +53,13 @@ def find_column(columns: Sequence[str], aliases: Iterable[str]) -> str | None:
     return None
 
 
+def key_cells(columns: Sequence[str]) -> list[str]:
+    """The input columns that a row's keys are read from."""
+    aliases = [CHROM_ALIASES, POS_ALIASES, REF_ALIASES, ALT_ALIASES, GENE_ALIASES, VARIANT_ALIASES, REF_ALIASES[:2], ALT_ALIASES[:2]]
+    found = {find_column(columns, a) for a in aliases}
+    return [c for c in columns if c in found]
+
+
 def _q(name: str) -> F.Column:
     return F.col(f"`{name}`")
 
