@@ -14,7 +14,7 @@ from varweave.operators import annotate as A
 from varweave.operators import enrich as E
 from varweave.sources import resources as R
 from varweave.sources.tables import read_table
-from varweave.session import output_path
+from varweave.session import materialize, output_path
 from varweave.sources.variants import normalized_variants, with_variant_keys
 
 
@@ -127,13 +127,13 @@ def chromosomes_present(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- annotators
 
 
-def _one_source(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
+def _one_source(spark: SparkSession, tables_dir: str, source: str, resource: DataFrame | None = None) -> DataFrame:
     """Variant rows annotated by one source, through the shared single-pass plan."""
     table = {"panels": "panel_genes", "revel": "missense_scores", "alphamissense": "am_scores",
              "clinvar": "clinical_sites", "gnomad": "population_sites", "splice": "splice_scores"}[source]
     arg = {"panels": "panels", "revel": "missense", "alphamissense": "am", "clinvar": "clinical", "gnomad": "population", "splice": "splice"}[source]
     skip = tuple(s for s in E.SOURCES if s != source)
-    return E.annotate(read_table(spark, tables_dir, "variant_rows"), skip=skip, **{arg: read_table(spark, tables_dir, table)})
+    return E.annotate(read_table(spark, tables_dir, "variant_rows"), skip=skip, **{arg: read_table(spark, tables_dir, table) if resource is None else resource})
 
 
 def annotate_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,9 +156,22 @@ def annotate_clinvar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _one_source(spark, tables_dir, "clinvar").select("call_id", *A.CLINVAR_COLUMNS)
 
 
-def annotate_gnomad(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Population frequency fields of every variant row from the first matching record allele."""
-    return _one_source(spark, tables_dir, "gnomad").select("call_id", *A.GNOMAD_COLUMNS)
+def select_population_files(spark: SparkSession, tables_dir: str, chroms: list[str] | None = None) -> DataFrame:
+    """Which population frequency files the cohort's chromosomes (or the given ones) need, and in which order they are read."""
+    if chroms is None:
+        chroms = sorted(r[0] for r in candidate_keys(spark, tables_dir).select("chrom").distinct().collect())
+    return R.choose_population_files(read_table(spark, tables_dir, "population_sites"), chroms)
+
+
+def annotate_gnomad(spark: SparkSession, tables_dir: str, chosen_files: bool = False, chroms: list[str] | None = None) -> DataFrame:
+    """Population frequency fields of every variant row from the first matching record allele.
+
+    With `chosen_files`, only from the files that `select_population_files` chooses.
+    """
+    sites = read_table(spark, tables_dir, "population_sites")
+    if chosen_files:
+        sites = sites.join(materialize(select_population_files(spark, tables_dir, chroms).where("chosen"), "files"), "source_file", "left_semi")
+    return _one_source(spark, tables_dir, "gnomad", sites).select("call_id", *A.GNOMAD_COLUMNS)
 
 
 def annotate_splice(spark: SparkSession, tables_dir: str) -> DataFrame:

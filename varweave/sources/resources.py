@@ -10,7 +10,7 @@ never gathers its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varweave.functions.info import field_map, flag_or_text, geneinfo_symbols, per_allele_text
@@ -164,6 +164,25 @@ def file_rank(source_file: F.Column) -> F.Column:
     return F.struct(F.when(source_file.endswith(".gz"), 0).when(source_file.endswith(".bgz"), 1).otherwise(2).alias("kind"), source_file.alias("name"))
 
 
+def choose_population_files(files: DataFrame, chroms: list[str]) -> DataFrame:
+    """source_file, chosen, read_order: which frequency files a cohort with these chromosomes needs, by their names.
+
+    A file is chosen if its name gives no chromosome (`.chr<c>.`, in any case) or
+    one of `chroms`; if that leaves none, all are.  Names that end neither in
+    '.gz' nor '.bgz' are no frequency files.
+    """
+    name = F.lower("source_file")
+    wanted = F.array(*[F.lit(f".chr{c.lower()}.") for c in chroms]).cast("array<string>")
+    fits = ~F.contains(name, F.lit(".chr")) | F.exists(wanted, lambda c: F.contains(name, c))
+    listed = files.select("source_file").distinct().where(F.col("source_file").endswith(".gz") | F.col("source_file").endswith(".bgz"))
+    listed = listed.select("source_file", fits.alias("fits"))
+    # one row for each file
+    every = Window.partitionBy(F.lit(0))
+    chosen = listed.select("source_file", (F.col("fits") | ~F.bool_or("fits").over(every)).alias("chosen"))
+    place = F.row_number().over(Window.partitionBy("chosen").orderBy(file_rank(F.col("source_file"))))
+    return chosen.select("source_file", "chosen", F.when(F.col("chosen"), place).alias("read_order"))
+
+
 def population_alleles(sites: DataFrame) -> DataFrame:
     """One row per record and ALT, INFO unparsed: site_id, source_file, line_no, alt_index, n_alts,
     chrom, pos, ref, alt, filter, info."""
