@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varweave.llm.membership import may_hold, may_hold_hash
+from varweave.llm.membership import may_hold_hash
 from varweave.llm.wordhash import Words, chunks
 from varweave.session import materialize
 
@@ -104,6 +104,27 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     return later.unionAll(runs.where("known != 0").select("doc_id", "tie", "start", F.col("known").alias("mask")))
 
 
+def _without(texts: Words, kept: list[str], starts: pa.Array, masks: pa.Array, length: int) -> tuple[list[str], np.ndarray]:
+    """The texts without the words that windows cover, and how many words each loses."""
+    covered = np.zeros(len(texts.starts) + 1, np.int64)
+    owner = np.asarray(pc.list_parent_indices(starts), dtype=np.int64)
+    begin = texts.first[owner] + np.asarray(pc.list_flatten(starts), dtype=np.int64)
+    bits = np.asarray(pc.list_flatten(masks), dtype=np.int64)
+    for bit in range(62):
+        on = begin[(bits >> bit) & 1 == 1] + bit
+        np.add.at(covered, on, 1)
+        np.add.at(covered, on + length, -1)
+    gone = np.cumsum(covered)[:-1] > 0
+    sums = np.r_[0, np.cumsum(gone)]
+    removed = sums[texts.first[1:]] - sums[texts.first[:-1]]
+    for i in np.flatnonzero(removed):
+        lo, hi = texts.first[i], texts.first[i + 1]
+        ends = np.r_[texts.starts[lo + 1 : hi], texts.ends[hi - 1]]
+        edge = np.flatnonzero(np.diff(np.r_[True, gone[lo:hi], True]))  # kept runs, as pairs of first word and first word after
+        kept[i] = b"".join(texts.data[texts.starts[lo + a] : ends[b - 1]].tobytes() for a, b in zip(edge[::2], edge[1::2], strict=True)).decode()
+    return kept, removed.astype(np.int64)
+
+
 def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     """Cut from each text every word in a run of `length` words that also starts earlier, and add n_words and n_removed.
 
@@ -115,43 +136,36 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     """
     rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
     others = F.struct(*rest, F.lit(0).alias("_")).alias("others")  # in one column, so that no name can clash
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), others).withColumn("tie", F.crc32(F.col("text")))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), others).withColumns({"tie": F.crc32(F.col("text")), "code": F.xxhash64("doc_id")})
     found = materialize(repeated_windows(docs, length), "repeats")
-    losing = may_hold(found, "doc_id")
+    losing = may_hold_hash(found.select(F.xxhash64("doc_id").alias("code")), "code")
     runs = found.groupBy("doc_id", "tie").agg(F.collect_list("start").alias("starts"), F.collect_list("mask").alias("masks"))
     runs = runs.withColumnsRenamed({"doc_id": "of_id", "tie": "of_tie"})
-    some = docs.where(losing).join(runs, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("tie") == F.col("of_tie")), "left")
-    # most texts lose nothing and need no shuffle
-    none = docs.where(~losing).select("*", F.lit(None).cast("array<int>").alias("starts"), F.lit(None).cast("array<long>").alias("masks"))
-    joined = some.select(*none.columns).unionAll(none).drop("tie")
+
+    def part(batches: Iterator[pa.RecordBatch], loses: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(losing(np.asarray(batch["code"]).view(np.uint64)) == loses))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in chunks(whole):
                 texts = Words(batch["text"])
-                covered = np.zeros(len(texts.starts) + 1, np.int64)
-                lists = batch["starts"]
-                owner = np.asarray(pc.list_parent_indices(lists), dtype=np.int64)
-                begin = texts.first[owner] + np.asarray(pc.list_flatten(lists), dtype=np.int64)
-                masks = np.asarray(pc.list_flatten(batch["masks"]), dtype=np.int64)
-                for bit in range(62):
-                    on = begin[(masks >> bit) & 1 == 1] + bit
-                    np.add.at(covered, on, 1)
-                    np.add.at(covered, on + length, -1)
-                gone = np.cumsum(covered)[:-1] > 0
-                sums = np.r_[0, np.cumsum(gone)]
-                removed = sums[texts.first[1:]] - sums[texts.first[:-1]]
-                new = batch["text"].to_pylist()
-                for i in np.flatnonzero(removed):
-                    lo, hi = texts.first[i], texts.first[i + 1]
-                    ends = np.r_[texts.starts[lo + 1 : hi], texts.ends[hi - 1]]
-                    edge = np.flatnonzero(np.diff(np.r_[True, gone[lo:hi], True]))  # kept runs, as pairs of first word and first word after
-                    new[i] = b"".join(texts.data[texts.starts[lo + a] : ends[b - 1]].tobytes() for a, b in zip(edge[::2], edge[1::2], strict=True)).decode()
-                counts = [pa.array(texts.counts().astype(np.int64)), pa.array(removed.astype(np.int64))]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["others"], pa.array(new, pa.string()), *counts], ["doc_id", "others", "text", "n_words", "n_removed"])
-
-    schema = docs.select("doc_id", "others", "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
-    return joined.mapInArrow(cut, schema).select("doc_id", *[F.col("others")[c].alias(c) for c in rest], "text", "n_words", "n_removed")
+                kept, removed = _without(texts, batch["text"].to_pylist(), batch["starts"], batch["masks"], length)
+                counts = [pa.array(texts.counts().astype(np.int64)), pa.array(removed)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["others"], pa.array(kept, pa.string()), *counts], out.names)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in part(batches, loses=False):
+            for batch in chunks(whole):
+                n = Words(batch["text"]).counts().astype(np.int64)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["others"], batch["text"], pa.array(n), pa.array(np.zeros_like(n))], out.names)
+
+    out = docs.select("doc_id", "others", "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
+    some = docs.mapInArrow(lambda batches: part(batches, loses=True), docs.schema)
+    some = some.join(runs, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("tie") == F.col("of_tie")), "left").drop("of_id", "of_tie")
+    # most texts lose nothing and need no shuffle
+    joined = some.mapInArrow(cut, out).unionAll(docs.mapInArrow(count, out))
+    return joined.select("doc_id", *[F.col("others")[c].alias(c) for c in rest], "text", "n_words", "n_removed")
 
 
 def words_only(text: str = "text") -> Column:
