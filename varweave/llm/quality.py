@@ -138,7 +138,7 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> list[tuple[int, np
 
     found = docs.join(F.broadcast(drawn[0].unionAll(drawn[1])), "doc_id").select("text", "label").mapInArrow(indicators, "label int, features binary")
     texts = sorted({(r.label, r.features) for r in found.toLocalIterator()})
-    return [(label, np.flatnonzero(np.unpackbits(np.frombuffer(zlib.decompress(on), np.uint8)))) for label, on in texts]
+    return [(label, np.flatnonzero(np.unpackbits(np.frombuffer(zlib.decompress(on), np.uint8))).astype(np.int32)) for label, on in texts]
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_fit_rows: int = 3000, cost: float = 1.0) -> QualityModel:
@@ -158,8 +158,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_fit_rows: int = 3000, co
     if len(set(signs)) < 2:
         return QualityModel(np.zeros(1 << FEATURE_BITS), 0.0, 1.0)
     bias_at = len(ratios)
-    rows = [np.r_[on, bias_at] for _, on in found]
-    values = [np.r_[ratios[on] / np.sqrt(max(1, len(on))), 1.0] for _, on in found]
+    # all texts' features, and a constant one for each, in one array
+    size = np.array([len(on) + 1 for _, on in found])
+    rows = np.concatenate([np.append(on, np.int32(bias_at)) for _, on in found])
+    values = np.append(ratios, 0)[rows].astype(np.float32) / np.repeat(np.sqrt(np.maximum(1, size - 1)), size).astype(np.float32)
+    ends = np.cumsum(size)
+    values[ends - 1] = 1
+    rows, values = np.split(rows, ends[:-1]), np.split(values, ends[:-1])
     balance = len(found) / 2 / np.where(signs > 0, (signs > 0).sum(), (signs < 0).sum())
     w = dual_coordinate_descent(rows, values, signs, cost * balance, bias_at + 1)
     return QualityModel(w[:-1] * ratios, float(w[-1]), 2.0)
