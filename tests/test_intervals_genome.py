@@ -54,6 +54,21 @@ def test_window_edges(spark):
     assert len(got[14950]) == 10101 and got[14950][-1] == "ACGT"[19999 % 4]
 
 
+def test_nearby_windows_read_each_tile_once(spark, monkeypatch):
+    sites = spark.createDataFrame([("1", 5051 + i, "A", "C") for i in range(400)], "chrom string, pos long, ref string, alt string")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(seq):
+        read.add(1)
+        return seq
+
+    # counts the tiles that take part in the join
+    found = site_windows(sites, tiles(spark).where("chrom = 'chr1'").withColumn("seq", counted("seq")), distance=0).collect()
+    assert read.value == 2
+    assert {r.seq for r in found} == {("ACGT" * 2501)[i : i + 10001] for i in [(51 + k - 1) % 4 for k in range(4)]}
+
+
 def test_genome_ref_across_tiles_and_mt(spark):
     keys = spark.createDataFrame([("1", 9999, "GTAC"), ("MT", 2, "CGTN"), ("MT", 3, "GTNA")], "chrom string, pos long, ref string")
     got = {(r["chrom"], r["pos"]): r["genome_ref"] for r in genome_ref(keys, tiles(spark)).collect()}

@@ -104,7 +104,7 @@ def left_align(keys: DataFrame, tiles: DataFrame, tile_size: int = TILE_SIZE) ->
         if moving.isEmpty():
             return reduce(DataFrame.unionByName, done)
         ranges = moving.select(
-            "*", F.struct(*KEY).alias("_rid"), genome_contig(F.col("chrom")).alias("_contig"),
+            "*", genome_contig(F.col("chrom")).alias("_contig"),
             F.greatest(F.lit(1), F.col("_at") - reach).alias("_start"), (F.col("_at") - 1).alias("_end"),
         )
         moves = range_sequence(ranges, tiles, tile_size).withColumn("_move", _move("seq", "_run"))
