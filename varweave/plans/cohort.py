@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from varweave.functions.text import distinct_gene_tokens, strip
 from varweave.operators import annotate as A
 from varweave.operators import cohort as C
+from varweave.operators import enrich as E
+from varweave.operators import evidence
 from varweave.plans.annotation import variant_rows
 from varweave.session import materialize
 from varweave.sources import resources as R
@@ -76,6 +78,26 @@ def _frequency(af: F.Column) -> F.Column:
     return F.when(af.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), af.try_cast("double"))
 
 
+def nearest_pathogenic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each variant row, the nearest other variant of the same gene that is known to be pathogenic."""
+    return evidence.nearest_pathogenic(variant_rows(spark, tables_dir), R.clinical_sites(read_table(spark, tables_dir, "clinical_sites")))
+
+
+def shortlist_variants(spark: SparkSession, tables_dir: str, k: int = 20, max_af: float = 0.01) -> DataFrame:
+    """Per sample, the rare, clinically relevant variants with the most signs of harm, for review."""
+    names = {"panels": "panel_genes", "am": "am_scores", "clinical": "clinical_sites", "population": "population_sites", "splice": "splice_scores"}
+    res = {arg: read_table(spark, tables_dir, name) for arg, name in names.items()}
+    rows = A.filter_clinically_relevant(E.annotate(read_table(spark, tables_dir, "variant_rows"), skip=("revel",), **res))
+    af = _frequency(F.col("gnomad_af"))
+    rare = rows.dropna(subset=A.WORK_KEY).where(af.isNull() | (af < max_af))
+    signs = {
+        "clinical": F.arrays_overlap(F.split("clinvar_clnsig", r" \| "), F.array(*map(F.lit, evidence.PATHOGENIC))),
+        "missense": F.coalesce(F.col("am_class") == "likely_pathogenic", F.lit(False)),
+        "splice": F.coalesce(F.col("spliceai_impact") == "High", F.lit(False)),
+    }
+    return evidence.shortlist(rare.select("sample_id", *A.WORK_KEY, af.alias("af"), *[c.alias(n) for n, c in signs.items()]), k)
+
+
 def recessive_candidates(spark: SparkSession, tables_dir: str, max_af: float = 0.01, panel: str = "Mendeliome") -> DataFrame:
     """Per sample, genes of the panel with a rare homozygous variant or at least two rare heterozygous ones."""
     genes = R.gene_panels(read_table(spark, tables_dir, "panel_genes")).where(F.col("panel") == panel).select(F.col("gene").alias("gene_token")).distinct()
