@@ -33,6 +33,8 @@ from varweave.sources import resources as R
 from varweave.sources.variants import key_cells, with_variant_keys
 
 SOURCES = ["panels", "revel", "alphamissense", "clinvar", "gnomad", "splice"]
+#: The argument of `annotate` that takes each source's table.
+ARGUMENTS = {"panels": "panels", "revel": "missense", "alphamissense": "am", "clinvar": "clinical", "gnomad": "population", "splice": "splice"}
 COLUMNS = {
     "panels": A.PANEL_COLUMNS + A.EVIDENCE_COLUMNS,
     "revel": ["revel_score"],

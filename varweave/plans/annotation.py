@@ -131,7 +131,7 @@ def _one_source(spark: SparkSession, tables_dir: str, source: str, resource: Dat
     """Variant rows annotated by one source, through the shared single-pass plan."""
     table = {"panels": "panel_genes", "revel": "missense_scores", "alphamissense": "am_scores",
              "clinvar": "clinical_sites", "gnomad": "population_sites", "splice": "splice_scores"}[source]
-    arg = {"panels": "panels", "revel": "missense", "alphamissense": "am", "clinvar": "clinical", "gnomad": "population", "splice": "splice"}[source]
+    arg = E.ARGUMENTS[source]
     skip = tuple(s for s in E.SOURCES if s != source)
     return E.annotate(read_table(spark, tables_dir, "variant_rows"), skip=skip, **{arg: read_table(spark, tables_dir, table) if resource is None else resource})
 

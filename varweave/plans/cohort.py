@@ -16,6 +16,12 @@ from varweave.sources import resources as R
 from varweave.sources.tables import read_table
 
 
+def _annotated(spark: SparkSession, tables_dir: str, **tables: str) -> DataFrame:
+    """Variant rows annotated in one pass from the named tables, by argument of `enrich.annotate`."""
+    res = {arg: read_table(spark, tables_dir, name) for arg, name in tables.items()}
+    return E.annotate(read_table(spark, tables_dir, "variant_rows"), skip=tuple(s for s, arg in E.ARGUMENTS.items() if arg not in tables), **res)
+
+
 def gene_variant_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per gene: variant rows, samples and distinct complete keys."""
     return C.gene_counts(variant_rows(spark, tables_dir))
@@ -38,7 +44,7 @@ def approx_distinct_keys_per_chrom(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_af_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of population AF per chromosome."""
-    wide = R.population_values(R.population_alleles(read_table(spark, tables_dir, "population_sites")))
+    wide = R.population_values(R.population_alleles(read_table(spark, tables_dir, "population_sites")), ["AF"])
     af = wide.select("chrom", F.col("AF").try_cast("double").alias("af")).filter(F.col("af").isNotNull())
     return C.af_quantiles(af)
 
@@ -51,16 +57,12 @@ def panel_gene_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revel_by_am_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean missense score per pathogenicity class over rows scored by both."""
-    rows = variant_rows(spark, tables_dir)
-    rows = A.annotate_revel(rows, read_table(spark, tables_dir, "missense_scores"))
-    rows = A.annotate_alphamissense(rows, read_table(spark, tables_dir, "am_scores"))
-    return C.revel_by_am_class(rows)
+    return C.revel_by_am_class(_annotated(spark, tables_dir, missense="missense_scores", am="am_scores"))
 
 
 def splice_impact_by_gene(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per gene: rows with high, medium and low imported splice impact."""
-    rows = A.annotate_splice(variant_rows(spark, tables_dir), read_table(spark, tables_dir, "splice_scores"))
-    return C.splice_impact_by_gene(rows)
+    return C.splice_impact_by_gene(_annotated(spark, tables_dir, splice="splice_scores"))
 
 
 def dedupe_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,9 +87,8 @@ def nearest_pathogenic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shortlist_variants(spark: SparkSession, tables_dir: str, k: int = 20, max_af: float = 0.01) -> DataFrame:
     """Per sample, the rare, clinically relevant variants with the most signs of harm, for review."""
-    names = {"panels": "panel_genes", "am": "am_scores", "clinical": "clinical_sites", "population": "population_sites", "splice": "splice_scores"}
-    res = {arg: read_table(spark, tables_dir, name) for arg, name in names.items()}
-    rows = A.filter_clinically_relevant(E.annotate(read_table(spark, tables_dir, "variant_rows"), skip=("revel",), **res))
+    rows = _annotated(spark, tables_dir, panels="panel_genes", am="am_scores", clinical="clinical_sites", population="population_sites", splice="splice_scores")
+    rows = A.filter_clinically_relevant(rows)
     af = _frequency(F.col("gnomad_af"))
     rare = rows.dropna(subset=A.WORK_KEY).where(af.isNull() | (af < max_af))
     signs = {
@@ -101,7 +102,7 @@ def shortlist_variants(spark: SparkSession, tables_dir: str, k: int = 20, max_af
 def recessive_candidates(spark: SparkSession, tables_dir: str, max_af: float = 0.01, panel: str = "Mendeliome") -> DataFrame:
     """Per sample, genes of the panel with a rare homozygous variant or at least two rare heterozygous ones."""
     genes = R.gene_panels(read_table(spark, tables_dir, "panel_genes")).where(F.col("panel") == panel).select(F.col("gene").alias("gene_token")).distinct()
-    rows = A.annotate_gnomad(variant_rows(spark, tables_dir), read_table(spark, tables_dir, "population_sites"))
+    rows = _annotated(spark, tables_dir, population="population_sites")
     af = _frequency(F.col("gnomad_af"))
     rare = rows.where("_chrom is not null and _pos is not null and _ref is not null and _alt is not null").where(af.isNull() | (af < max_af))
     calls = C.with_gene_token(rare).join(genes, "gene_token").withColumn("call", F.lower(strip("genotype"))).where("call in ('hom', 'het')")
@@ -135,9 +136,6 @@ def reclassified_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rare_clinical_variants(spark: SparkSession, tables_dir: str, max_af: float = 0.01) -> DataFrame:
     """Rows with a clinical assertion whose population frequency is absent or below `max_af`."""
-    rows = variant_rows(spark, tables_dir)
-    rows = A.annotate_clinvar(rows, read_table(spark, tables_dir, "clinical_sites"))
-    rows = rows.filter(F.col("clinvar_clnsig") != ".")
-    rows = A.annotate_gnomad(rows, read_table(spark, tables_dir, "population_sites"))
+    rows = _annotated(spark, tables_dir, clinical="clinical_sites", population="population_sites").where("clinvar_clnsig != '.'")
     af = _frequency(F.col("gnomad_af"))
     return rows.filter(af.isNull() | (af < max_af)).select("call_id", "sample_id", "clinvar_clnsig", af.alias("af"))

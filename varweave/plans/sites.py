@@ -21,7 +21,7 @@ from varweave.plans.annotation import variant_rows
 from varweave.session import materialize, output_path
 from varweave.sinks.files import write_lines, write_locus_lists
 from varweave.sources.tables import read_table
-from varweave.sources.variants import with_variant_keys
+from varweave.sources.variants import find_column, key_cells, with_variant_keys
 
 def key_failure_reason() -> F.Column:
     """The first missing key part of a row with reserved key columns, or null."""
@@ -59,9 +59,14 @@ def export_locus_list(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def relevant_site_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct relevant sites with first_call_id and their first occurrence `first`."""
-    rows = A.annotate_panels(variant_rows(spark, tables_dir), read_table(spark, tables_dir, "panel_genes"))
-    return S.distinct_relevant_sites(rows)
+    """Distinct relevant sites with first_call_id and their first occurrence `first`.
+
+    Rows that agree in all cells that matter are reduced to the first of them before anything is looked up.
+    """
+    rows = read_table(spark, tables_dir, "variant_rows")
+    cells = [*key_cells(rows.columns), *filter(None, [find_column(rows.columns, ["Panel_Category"])])]
+    first = rows.groupBy(*cells).agg(F.min(F.struct("file_name", "line_no", "call_id")).alias("_o")).select(*cells, "_o.*")
+    return S.distinct_relevant_sites(A.annotate_panels(with_variant_keys(first), read_table(spark, tables_dir, "panel_genes")))
 
 
 def distinct_relevant_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
