@@ -9,7 +9,7 @@ from varweave.functions.text import distinct_gene_tokens, strip
 from varweave.operators import annotate as A
 from varweave.operators import cohort as C
 from varweave.operators import enrich as E
-from varweave.operators import evidence
+from varweave.operators import evidence, likeness
 from varweave.plans.annotation import variant_rows
 from varweave.session import materialize
 from varweave.sources import resources as R
@@ -85,6 +85,11 @@ def nearest_pathogenic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evidence.nearest_pathogenic(variant_rows(spark, tables_dir), R.clinical_sites(read_table(spark, tables_dir, "clinical_sites")))
 
 
+def closest_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each sample, the other sample with the most similar set of variants, to uncover duplicates, relatives and mix-ups."""
+    return likeness.closest_samples(variant_rows(spark, tables_dir).select("sample_id", *A.WORK_KEY))
+
+
 def shortlist_variants(spark: SparkSession, tables_dir: str, k: int = 20, max_af: float = 0.01) -> DataFrame:
     """Per sample, the rare, clinically relevant variants with the most signs of harm, for review."""
     rows = _annotated(spark, tables_dir, panels="panel_genes", am="am_scores", clinical="clinical_sites", population="population_sites", splice="splice_scores")
