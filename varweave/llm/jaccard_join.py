@@ -8,8 +8,8 @@ tree nodes.  Pairs that the bound lets through are verified on the sets.
 The tree's branches follow from the same grouping.  Texts that link differ in
 at most d n-grams; with more than d groups, some groups hold the very same
 n-grams in both, and one of them is among each text's rarest.  A branch is what
-such rare equal groups connect; it is cut into leaves of bounded size, so that
-no task gets a whole branch.  Texts with equal
+such rare equal groups connect; it is cut by its points into leaves of bounded
+size, so that no task gets a whole branch and boxes of distant leaves rule each other out.  Texts with equal
 sets are linked at once and take part in the search only once.
 """
 
@@ -36,6 +36,8 @@ LEAF_GRAMS, LEAF_TEXTS = 4_000_000, 2000
 #: Bytes of text hashed at once; a worker needs about fifty times as much memory.
 HASHED_BYTES = 1 << 20
 _SIZE_STEP = 1.5
+#: Parts, at most, into which one coordinate cuts a branch.
+_CUTS = 256
 
 
 def gram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,14 +182,46 @@ def _search(pair: pd.DataFrame, n: int, least: float) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
 
 
+def _place_in_leaves(branches: DataFrame) -> DataFrame:
+    """Add `leaf` to the texts of branches with two or more: texts with near points share a leaf.
+
+    A branch that is too large for one leaf is cut by set size first, so that
+    leaves of equally many texts hold about as many n-grams.  Then it is cut at
+    quantiles of the coordinate that varies most, and each part at quantiles of
+    the one that varies most there.  Hashes divide equal coordinates, so that a leaf stays small
+    however many texts are alike.
+    """
+    leaves = F.ceil(F.greatest(F.sum("n_grams") / LEAF_GRAMS, F.count("*") / LEAF_TEXTS))
+    size = branches.groupBy("branch").agg(leaves.alias("leaves"), F.count("*").alias("texts")).where("texts > 1")
+    placed = materialize(branches.join(size, "branch").drop("texts"), "branches")
+    whole = placed.where("leaves = 1").drop("leaves").withColumn("leaf", F.lit(0).cast("long"))
+    large = placed.where("leaves > 1").drop("leaves").withColumn("leaf", F.floor(F.log(_SIZE_STEP, F.col("n_grams"))))
+
+    size = large.groupBy("branch", "leaf").agg(leaves.alias("leaves"))
+    first = F.least(F.ceil(F.sqrt("leaves")), F.lit(_CUTS))
+    second = F.least(F.ceil(F.col("leaves") / first), F.lit(_CUTS))
+    size = size.select("branch", "leaf", F.array(first, second).alias("parts"), F.ceil(F.col("leaves") / (first * second)).alias("rest"))
+    large = large.join(materialize(size, "leaf-sizes"), ["branch", "leaf"])
+    spread = F.array_max(F.array(*[F.struct(F.stddev_pop(F.col("point")[i]), F.lit(i).alias("axis")) for i in range(BOX_GROUPS)]))
+    for k in range(2):
+        axes = large.groupBy("branch", "leaf").agg(spread["axis"].alias("axis"))
+        at = F.get("point", "axis") + F.pmod(F.xxhash64("doc_id", F.lit(k)), F.lit(1 << 20)) / (1 << 20)
+        large = large.join(materialize(axes, "axes"), ["branch", "leaf"]).withColumn("at", at).drop("axis")
+        cuts = large.groupBy("branch", "leaf").agg(F.percentile_approx("at", [i / _CUTS for i in range(1, _CUTS)]).alias("cuts"))
+        part = F.floor(F.size(F.filter("cuts", lambda c: c < F.col("at"))) * F.get("parts", F.lit(k)) / _CUTS)
+        large = large.join(materialize(cuts, "cuts"), ["branch", "leaf"]).withColumn("leaf", F.col("leaf") * _CUTS + part).drop("cuts")
+    # what is larger still than that many leaves is divided by hashes alone
+    large = large.withColumn("leaf", F.col("leaf") * (1 << 30) + F.pmod(F.xxhash64("doc_id"), "rest"))
+    return whole.unionByName(large.select(*whole.columns))
+
+
 def _visitors(branches: DataFrame, least: float) -> DataFrame:
     """The texts that each search needs: leaves of a branch with themselves, and pairs of leaves whose boxes may hold a link.
 
     `branches` has branch, doc_id, n_grams and point; the result has branch,
     one, two (the leaves), side and doc_id.
     """
-    size = branches.groupBy("branch").agg(F.ceil(F.greatest(F.sum("n_grams") / LEAF_GRAMS, F.count("*") / LEAF_TEXTS)).alias("leaves"), F.count("*").alias("texts")).where("texts > 1")
-    placed = materialize(branches.join(size, "branch").withColumn("leaf", F.pmod(F.xxhash64("doc_id"), "leaves")).drop("leaves", "texts"), "leaves")
+    placed = materialize(_place_in_leaves(branches), "leaves")
     corners = [f(F.col("point")[i]).alias(f"{name}{i}") for name, f in (("least", F.min), ("most", F.max)) for i in range(BOX_GROUPS)]
     boxes = placed.groupBy("branch", "leaf").agg(F.min("n_grams").alias("smallest"), F.max("n_grams").alias("largest"), *corners)
     a, b = boxes.alias("a"), boxes.alias("b")
