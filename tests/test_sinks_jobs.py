@@ -64,6 +64,26 @@ def test_cohort_run_equals_per_sample_runs(spark, data_dir, scratch):
     assert a == b and len(a) > 0
 
 
+def test_values_are_rendered_once_per_variant(spark, scratch):
+    """A thousand rows share one variant: its score's text is made before they join it, and reads as if made for each row."""
+    rows = spark.range(1000).select("id", F.lit("chr1").alias("chr"), F.lit("7").alias("coordinate"), F.lit("A>A/C").alias("variant"), F.lit("G1").alias("gene"))
+    scores = spark.createDataFrame([(1, "1", 7, "A", "C", " 0.50 ")], "row_no long, chr string, hg19_pos long, ref string, alt string, revel string")
+    others = tuple(s for s in jobs.RESOURCE_TABLES if s != "revel")
+    wide = jobs.wide_table(rows, {"revel": scores}, others)
+    assert wide.schema["revel_score"].dataType.simpleString() == "string"
+    expected = jobs.output_table(jobs.annotate_rows(rows, {"revel": scores}, others), others)
+    found = sorted(map(tuple, wide.collect()))
+    assert found == sorted(map(tuple, expected.collect())) and found[0] == (0, "chr1", "7", "A>A/C", "G1", "chr1:7", "0.5") and len(found) == 1000
+
+
+def test_lines_quote_only_the_values_that_need_it(spark):
+    from varweave.sinks.files import tsv_text
+
+    made_up = spark.createDataFrame([("a b", None, 1), ('say "x"', "y", 2), ("tab\there", "line\nbreak", 3)], "a string, b string, n int")
+    lines = [r.line for r in made_up.orderBy("n").select(tsv_text([F.col(c) for c in "abn"]).alias("line")).collect()]
+    assert lines == ["a b\t\t1", '"say ""x"""\ty\t2', '"tab\there"\t"line\nbreak"\t3']
+
+
 def test_rerun_replaces_only_that_step(spark, data_dir, scratch):
     tables = os.path.join(data_dir, "sf0.001")
     res = jobs.resources(spark, tables)
