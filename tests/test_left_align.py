@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from varweave.operators import left_align as L
 
 KEYS = "chrom string, pos long, ref string, alt string"
@@ -54,3 +56,17 @@ def test_all_kinds_of_changes(spark, monkeypatch):
 
 def test_no_keys(spark):
     assert L.left_align(spark.createDataFrame([], KEYS), tiles_of(spark, {"chr1": "ACGT"}, 7), tile_size=7).count() == 0
+
+
+def test_each_key_is_derived_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(ref):
+        read.add(1)
+        return ref
+
+    keys = spark.createDataFrame([("1", 2, "C", "A"), ("1", 3, "ACA", "A")], KEYS).withColumn("ref", counted("ref").alias("ref")).distinct()
+    found = L.left_align(keys, tiles_of(spark, {"chr1": "GCACAT"}, 7), tile_size=7).collect()
+    assert read.value == 2
+    assert {(r.norm_pos, r.norm_ref, r.norm_alt) for r in found} == {(2, "C", "A"), (1, "GCA", "G")}

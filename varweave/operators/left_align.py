@@ -81,9 +81,9 @@ def left_align(keys: DataFrame, tiles: DataFrame, tile_size: int = TILE_SIZE) ->
     """
     # ship this module's code with the tasks, so executors need not have the package installed
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    plain = keys.select(*KEY).where((F.col("ref") != F.col("alt")) & F.col("ref").rlike("^[ACGTN]+$") & F.col("alt").rlike("^[ACGTN]+$"))
-    genome = genome_ref(plain.select("chrom", "pos", "ref").distinct(), tiles, tile_size)
-    known = materialize(plain.join(genome.where("genome_ref = ref").drop("genome_ref"), ["chrom", "pos", "ref"], "left_semi"), "known-keys")
+    # stored, as the lookup reads them twice and their rows may be costly to parse
+    plain = materialize(keys.select(*KEY).where((F.col("ref") != F.col("alt")) & F.col("ref").rlike("^[ACGTN]+$") & F.col("alt").rlike("^[ACGTN]+$")), "plain-keys")
+    known = materialize(genome_ref(plain, tiles, tile_size).where("genome_ref = ref").drop("genome_ref"), "known-keys")
     single = (F.length("ref") == 1) & (F.length("alt") == 1)
     cut = materialize(known.where(~single).withColumn("_cut", _trim("ref", "alt")), "trimmed")
     at = F.col("pos") + F.col("_cut.front")
