@@ -61,12 +61,12 @@ def test_no_keys(spark):
 def test_each_key_is_derived_once(spark):
     read = spark.sparkContext.accumulator(0)
 
-    @F.udf("string")
-    def counted(ref):
+    @F.udf("long")
+    def counted(pos):
         read.add(1)
-        return ref
+        return pos
 
-    keys = spark.createDataFrame([("1", 2, "C", "A"), ("1", 3, "ACA", "A")], KEYS).withColumn("ref", counted("ref").alias("ref")).distinct()
+    keys = spark.createDataFrame([("1", 2, "C", "A"), ("1", 3, "ACA", "A")], KEYS).withColumn("pos", counted("pos")).distinct()
     found = L.left_align(keys, tiles_of(spark, {"chr1": "GCACAT"}, 7), tile_size=7).collect()
     assert read.value == 2
     assert {(r.norm_pos, r.norm_ref, r.norm_alt) for r in found} == {(2, "C", "A"), (1, "GCA", "G")}
